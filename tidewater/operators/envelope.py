@@ -122,19 +122,8 @@ def rejects(records: DataFrame, specs: Sequence[TableSpec] = ALL_TABLES) -> Data
             .select("topic", "partition", "offset", "timestamp", "reason", "value_text"))
 
 
-def flat_rows(changes: DataFrame, spec: TableSpec = USERS) -> DataFrame:
-    """Lift a table's row image into columns: key from ``id``, other fields from ``after``.
-
-    For a delete the key comes from the before image and the other fields are null.
-    """
-    img = f"after_{spec.table}"
-    fields = [F.col("id")] + [F.col(f"{img}.{c}").alias(c) for c in spec.columns if c != spec.key]
-    return changes.select(*[c for c in changes.columns if c != img and not c.startswith("after_")],
-                          *fields[1:])
-
-
-def lake_columns(changes: DataFrame, spec: TableSpec = USERS) -> DataFrame:
-    """The lake row: row fields, op, ts_ms, lsn, ts_unix and the UTC year, month, day."""
+def lake_columns(changes: DataFrame, spec: TableSpec = USERS, extra: Sequence[str] = ()) -> DataFrame:
+    """The lake row: row fields, op, ts_ms, lsn, ts_unix and the UTC year, month, day (then ``extra``)."""
     img = f"after_{spec.table}"
     d = ms_date(F.col("ts_ms"))
     return changes.select(
@@ -142,7 +131,7 @@ def lake_columns(changes: DataFrame, spec: TableSpec = USERS) -> DataFrame:
         *[F.col(f"{img}.{c}").alias(c) for c in spec.columns if c != spec.key],
         "op", "ts_ms", "lsn",
         epoch_seconds(F.col("ts_ms")).alias("ts_unix"),
-        F.year(d).alias("year"), F.month(d).alias("month"), F.dayofmonth(d).alias("day"))
+        F.year(d).alias("year"), F.month(d).alias("month"), F.dayofmonth(d).alias("day"), *extra)
 
 
 def change_identity() -> list[str]:

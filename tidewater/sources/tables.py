@@ -33,13 +33,19 @@ def stream_change_log(spark: SparkSession, path: str, *specs: TableSpec,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """The broker records as a stream of Parquet files with the record schema.
 
-    Every file already in ``path`` is read (the earliest position); files that
-    vanish are skipped instead of failing the query.
+    ``path`` is a folder that receives record files, or a single file.  Every
+    file already there is read (the earliest position); files that vanish are
+    skipped instead of failing the query.
     """
     r = (spark.readStream.schema(RECORD_SCHEMA)
          .option("ignoreMissingFiles", "true"))
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    fs_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = fs_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(fs_path) and fs.getFileStatus(fs_path).isFile():
+        r = r.option("pathGlobFilter", fs_path.getName())
+        path = fs_path.getParent().toString()
     df = r.parquet(path)
     if specs:
         df = df.where(F.col("topic").isin(*[s.topic for s in specs]))
