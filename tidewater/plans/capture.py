@@ -90,10 +90,12 @@ def insert_rows(spark: SparkSession, folder: str, now: dt.datetime | None = None
     ex = _users_export(spark, folder)
     write_rejects(spark, exports.rejected(ex), "insert_rows")
     stamp = F.lit(now).cast("timestamp_ntz") if now else F.current_timestamp().cast("timestamp_ntz")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{shared_dir(spark)}/catalog/{database}.db'")
+    location = f"{shared_dir(spark)}/catalog/{database}.db"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
     name = f"{database}.{table}"
     spark.sql(f"""CREATE TABLE IF NOT EXISTS {name} (id string, nome string, sobrenome string, idade int,
-                  telefone string, email string, created_at timestamp_ntz, updated_at timestamp_ntz) USING parquet""")
+                  telefone string, email string, created_at timestamp_ntz, updated_at timestamp_ntz) USING parquet
+                  LOCATION '{location}/{table}'""")
     rows = (exports.accepted(ex)
             .select("id", "nome", "sobrenome", int32_from_text(F.col("idade")).alias("idade"), "telefone", "email",
                     stamp.alias("created_at"), stamp.alias("updated_at")))

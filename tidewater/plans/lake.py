@@ -36,7 +36,7 @@ def users_table(root: str, compat: bool = False) -> LakeTable:
 
 
 def stream_upsert(spark: SparkSession, source_path: str, root: str, compat: bool = False,
-                  once: bool = True, batch_fn=None) -> LakeTable:
+                  once: bool = True, batch_fn=None, files_per_batch: int | None = None) -> LakeTable:
     """Run the upsert stream from ``source_path`` into ``root`` until the input is consumed.
 
     The checkpoint is ``root/_checkpoint``: running again with the same root
@@ -44,7 +44,7 @@ def stream_upsert(spark: SparkSession, source_path: str, root: str, compat: bool
     """
     use_utc(spark)
     table = users_table(root, compat)
-    source = stream_change_log(spark, source_path, USERS)
+    source = stream_change_log(spark, source_path, USERS, max_files_per_trigger=files_per_batch)
     trigger = {"availableNow": True} if once else {"processingTime": cdc.TRIGGER_INTERVAL}
     q = cdc.start_upsert(source, table, f"{root}/rejects", f"{root}/_checkpoint", trigger,
                          batch_fn=batch_fn(table, f"{root}/rejects") if batch_fn else None)

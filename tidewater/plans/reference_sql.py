@@ -188,6 +188,8 @@ for _name in ("cdc_stream_upsert", "upsert_global_event", "stream_resume", "stre
     BODIES[_name] = f"SELECT {LAKE_COLS} FROM winners WHERE op <> 'd'"
 BODIES["lake_scan"] = f"SELECT {LAKE_COLS} FROM winners WHERE op <> 'd' AND year = 2024 AND month = 3"
 BODIES["lake_catalog_publish"] = "SELECT year, month, day, count(*) AS rows FROM winners WHERE op <> 'd' GROUP BY ALL"
+BODIES["upsert_partition_arrival"] = f"""SELECT {LAKE_COLS} FROM lake WHERE op <> 'd'
+    QUALIFY row_number() OVER (PARTITION BY id, year, month, day ORDER BY CAST(ts AS DATE) DESC, ts_ms DESC, lsn DESC) = 1"""
 BODIES["console_decode_tail"] = ("SELECT id, nome, sobrenome, idade, telefone, email, created_at, updated_at, op, ts_ms, "
                                  "ts_unix, year, month, day FROM lake")
 BODIES["cdc_stream_upsert_compat"] = f"""SELECT {LAKE_COLS} FROM lake WHERE op <> 'd'
