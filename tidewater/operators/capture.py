@@ -51,7 +51,7 @@ def apply_diff(old: DataFrame, events: DataFrame, new: DataFrame, key: str) -> D
 
 
 def encode(changes: DataFrame, spec: TableSpec, partitions: int = 3, version: str = "2.4.2.Final",
-           connector: str = "postgresql") -> DataFrame:
+           connector: str = "postgresql", keep: Sequence[str] = ()) -> DataFrame:
     """Changes (row fields, op, ts_ms, lsn) to broker records: topic, partition, key, value.
 
     Every row field is written, nulls included.  ``partition`` is a hash of
@@ -76,4 +76,4 @@ def encode(changes: DataFrame, spec: TableSpec, partitions: int = 3, version: st
         F.lit(spec.topic).alias("topic"),
         F.pmod(F.xxhash64(F.col(spec.key)), F.lit(partitions)).cast("int").alias("partition"),
         F.to_json(F.struct(F.col(spec.key).alias(spec.key)), opts).alias("key"),
-        F.to_json(F.struct(payload.alias("payload")), opts).alias("value"))
+        F.to_json(F.struct(payload.alias("payload")), opts).alias("value"), *keep)
