@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tidewater.functions import epoch_seconds, micros_timestamp, ms_date, ms_timestamp, utf8_text
 from tidewater.operators import envelope as env
 from tidewater.operators.merge import distinct_changes, latest
+from tidewater.operators.sequence import with_previous
 from tidewater.schemas import ADDRESSES, ALL_TABLES, PUBLICATIONS, USERS, TableSpec
 from tidewater.session import use_utc
 from tidewater.sources.tables import read_change_log
@@ -195,20 +196,21 @@ HISTORY_COLUMNS = ("nome", "sobrenome", "idade", "telefone", "email")
 
 
 def column_change_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Per user and version, the columns that changed, with old and new values."""
+    """Per user and version, the columns that changed, with old and new values.
+
+    Versions are ordered by (ts_ms, lsn) within a user with a range-partitioned
+    ordered scan, so a user with a large share of all changes is split over
+    many tasks.
+    """
     ch = user_changes(spark, folder).where(F.col("op") != "d")
     rows = distinct_changes(ch.select("id", "ts_ms", "lsn", "op", "source_table", "topic",
-                                      *[F.col(f"after_usuario.{c}").alias(c) for c in HISTORY_COLUMNS]),
+                                      *[F.col(f"after_usuario.{c}").cast("string").alias(c) for c in HISTORY_COLUMNS]),
                             ["id", "ts_ms", "lsn"], extra=list(HISTORY_COLUMNS), delivered=None)
-    w = Window.partitionBy("id").orderBy("ts_ms", "lsn")
-    prev = rows.select("id", "ts_ms", "lsn",
-                       *[F.col(c).cast("string").alias(c) for c in HISTORY_COLUMNS],
-                       *[F.lag(F.col(c).cast("string")).over(w).alias(f"prev_{c}") for c in HISTORY_COLUMNS],
-                       F.row_number().over(w).alias("_n"))
+    prev = with_previous(rows.withColumn("_v", F.lit(True)), ["id"], ["ts_ms", "lsn"], [*HISTORY_COLUMNS, "_v"])
     diffs = F.array(*[F.when(~F.col(c).eqNullSafe(F.col(f"prev_{c}")),
                              F.struct(F.lit(c).alias("column_name"), F.col(f"prev_{c}").alias("old_value"),
                                       F.col(c).alias("new_value"))) for c in HISTORY_COLUMNS])
-    return (prev.where(F.col("_n") > 1)
+    return (prev.where(F.col("prev__v").isNotNull())
             .select("id", "ts_ms", "lsn", F.explode(F.filter(diffs, lambda x: x.isNotNull())).alias("d"))
             .select("id", "ts_ms", "lsn", "d.column_name", "d.old_value", "d.new_value"))
 
@@ -357,16 +359,25 @@ def replayed_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def offset_gaps(spark: SparkSession, folder: str) -> DataFrame:
-    """Gaps and rewinds in each topic partition's offsets, ordered by append time."""
-    df = read_change_log(spark, folder).dropDuplicates()
-    w = Window.partitionBy("topic", "partition").orderBy("timestamp", "offset")
-    steps = df.select("topic", "partition", "offset", F.col("timestamp").alias("at"),
-                      F.lag("offset").over(w).alias("prev_offset"))
+    """Gaps and rewinds in each topic partition's offsets, ordered by append time.
+
+    A broker partition can hold a large share of all records, so the previous
+    offset comes from a range-partitioned ordered scan, not a window per
+    partition.
+    """
+    recs = read_change_log(spark, folder)
+    # Exact repeats count once; the record bytes enter the shuffle as two 64-bit hashes.
+    df = (recs.select("topic", "partition", "offset", "timestamp", "timestampType",
+                      F.xxhash64("key").alias("_hk"), F.xxhash64("value").alias("_hv"),
+                      F.hash("key", "value").alias("_h2"))
+          .dropDuplicates().select("topic", "partition", "offset", "timestamp"))
+    steps = with_previous(df, ["topic", "partition"], ["timestamp", "offset"], ["offset"])
     steps = steps.where(F.col("prev_offset").isNotNull() & (F.col("offset") != F.col("prev_offset") + 1))
     kind = F.when(F.col("offset") > F.col("prev_offset"), F.lit("gap")).otherwise(F.lit("rewind"))
     return steps.select("topic", "partition", "prev_offset", "offset", kind.alias("kind"),
                         F.when(F.col("offset") > F.col("prev_offset"),
-                               F.col("offset") - F.col("prev_offset") - 1).alias("missing"), "at")
+                               F.col("offset") - F.col("prev_offset") - 1).alias("missing"),
+                        F.col("timestamp").alias("at"))
 
 
 def users_with_addresses(spark: SparkSession, folder: str) -> DataFrame:
