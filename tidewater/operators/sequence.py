@@ -70,3 +70,77 @@ def with_previous(df: DataFrame, group: Sequence[str], order: Sequence[str], car
             yield out
 
     return ranged.mapInPandas(scan, out_schema)
+
+
+def with_max_before(df: DataFrame, group: Sequence[str], order: str, value: Sequence[str],
+                    ranges: int | None = None) -> DataFrame:
+    """``df`` plus ``max_before`` (a struct of ``value``) and ``max_first_before`` (its first field).
+
+    ``max_before`` is the greatest ``value`` among rows of the same group with
+    a strictly smaller ``order``; rows with equal ``order`` do not see each
+    other.  Ranges are split on ``(group, order)``, so equal order values of a
+    group stay in one range, and each range starts from the running maximum
+    its predecessors carried, folded on the driver from one summary per range.
+    """
+    spark = df.sparkSession
+    n = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = list(group) + [order]
+    ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys).checkpoint(eager=True)
+    vstruct = F.struct(*value)
+    pid = F.spark_partition_id().alias("pid")
+    first = ranged.select(pid, F.struct(*keys).alias("k")).groupBy("pid").agg(F.min("k").alias("first"))
+    last = ranged.select(pid, F.struct(*group).alias("g"), vstruct.alias("v"))
+    last_g = last.groupBy("pid").agg(F.max("g").alias("g"))
+    local = (last.join(last_g, ["pid", "g"]).groupBy("pid", "g").agg(F.max("v").alias("v")))
+    summary = {r["pid"]: r for r in first.join(local, "pid").collect()}
+    carry_in: dict[int, tuple | None] = {}
+    state = None       # (group tuple, max value tuple) after the ranges so far
+    ng = len(group)
+    for p in range(ranged.rdd.getNumPartitions()):
+        carry_in[p] = state
+        s = summary.get(p)
+        if s is None:
+            continue
+        g_first = tuple(s["first"])[:ng]
+        g_last = tuple(s["g"])
+        v = tuple(s["v"])
+        if g_first == g_last and state is not None and state[0] == g_last:
+            state = (g_last, max(state[1], v, key=_order_key))
+        else:
+            state = (g_last, v)
+
+    out_schema = T.StructType(list(df.schema.fields) + [
+        T.StructField("max_before", T.StructType([df.schema[c] for c in value])),
+        T.StructField("max_first_before", df.schema[value[0]].dataType)])
+    cols = df.columns
+
+    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        carried = carry_in.get(TaskContext.get().partitionId())
+        cur_group, cur_max = (carried if carried else (None, None))
+        pending_key, pending_max = None, None      # rows of the current equal-order run
+        for b in batches:
+            b = b[cols]
+            mb, mf = [], []
+            for rec in b.to_dict("records"):
+                g = tuple(rec[c] for c in group)
+                v = tuple(rec[c] for c in value)
+                k = g + (rec[order],)
+                if g != cur_group:
+                    cur_group, cur_max, pending_key, pending_max = g, None, None, None
+                if k != pending_key:
+                    if pending_max is not None:
+                        cur_max = pending_max if cur_max is None else max(cur_max, pending_max, key=_order_key)
+                    pending_key, pending_max = k, None
+                mb.append(None if cur_max is None else dict(zip(value, cur_max)))
+                mf.append(None if cur_max is None else cur_max[0])
+                pending_max = v if pending_max is None else max(pending_max, v, key=_order_key)
+            out = b.copy()
+            out["max_before"] = mb
+            out["max_first_before"] = pd.Series(mf, index=b.index, dtype=object)
+            yield out
+
+    return ranged.mapInPandas(scan, out_schema)
+
+
+def _order_key(v: tuple) -> tuple:
+    return tuple((x is not None, x) for x in v)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tidewater.functions import epoch_seconds, micros_timestamp, ms_date, ms_timestamp, utf8_text
 from tidewater.operators import envelope as env
 from tidewater.operators.merge import distinct_changes, latest
-from tidewater.operators.sequence import with_previous
+from tidewater.operators.sequence import with_max_before, with_previous
 from tidewater.schemas import ADDRESSES, ALL_TABLES, PUBLICATIONS, USERS, TableSpec
 from tidewater.session import use_utc
 from tidewater.sources.tables import read_change_log
@@ -275,15 +275,17 @@ def lag_percentiles_approx(spark: SparkSession, folder: str, accuracy: int = 10_
 
 
 def late_events(spark: SparkSession, folder: str) -> DataFrame:
-    """Changes delivered after a newer change to the same key."""
-    ch = _deliveries(all_changes(spark, folder))
-    t = F.unix_micros(F.col("delivered"))
-    w = Window.partitionBy("topic", "id").orderBy(t).rangeBetween(Window.unboundedPreceding, -1)
-    seen = ch.select("topic", "id", "op", "ts_ms", "lsn", "delivered",
-                     F.max(F.struct("ts_ms", "lsn")).over(w).alias("newest_before"),
-                     F.max("ts_ms").over(w).alias("newer_ts_ms"))
-    return (seen.where(F.col("newest_before") > F.struct("ts_ms", "lsn"))
-            .select("topic", "id", "op", "ts_ms", "lsn", "delivered", "newer_ts_ms"))
+    """Changes delivered after a newer change to the same key.
+
+    The newest change delivered strictly earlier comes from a
+    range-partitioned ordered scan over (topic, id, delivery), so a hot key
+    spreads over many tasks.
+    """
+    ch = _deliveries(all_changes(spark, folder)).select(
+        "topic", "id", "op", "ts_ms", "lsn", "delivered", F.unix_micros("delivered").alias("_t"))
+    seen = with_max_before(ch, ["topic", "id"], "_t", ["ts_ms", "lsn"])
+    return (seen.where(F.col("max_before") > F.struct("ts_ms", "lsn"))
+            .select("topic", "id", "op", "ts_ms", "lsn", "delivered", F.col("max_first_before").alias("newer_ts_ms")))
 
 
 def late_changes_after_delete(spark: SparkSession, folder: str) -> DataFrame:
