@@ -4,11 +4,13 @@ import datetime as dt
 import json
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tidewater.operators import audit, capture, exports
 from tidewater.operators import envelope as env
 from tidewater.operators.vectors import exact_search, ivf_search
+from tidewater.plans import retrieval
 from tidewater.schemas import USERS
 
 ROW = {"id": "7", "nome": "Ana", "sobrenome": "Lima", "idade": 30, "telefone": "+1", "email": "a@x",
@@ -140,3 +142,29 @@ def test_ivf_recall(spark):
     recall = np.mean([len(got.get(q, set()) & {k for _, k in h}) / 4 for q, h in want.items()])
     assert recall >= 0.9
     assert all(len(got[q]) == 4 for q in want)
+
+
+@pytest.mark.parametrize("coalesce", ["true", "false"])
+def test_every_question_finds_its_nearest_chunks(spark, data_dir, coalesce):
+    """Exact search over whole tables, and the recall of approximate search, against plain numpy."""
+    folder = f"{data_dir}/sf0.1"
+    index = spark.read.parquet(f"{folder}/vector_index.parquet").where("embedding is not null").dropDuplicates(["chunk_key"]).toPandas()
+    index = index[index["embedding"].map(len) == 128].sort_values("chunk_key")
+    vectors, keys = np.stack(index["embedding"]).astype(np.float64), index["chunk_key"].to_numpy()
+    want = {}
+    for r in spark.read.parquet(f"{folder}/questions.parquet").where("embedding is not null").collect():
+        d = ((vectors - np.array(r["embedding"], np.float64)) ** 2).sum(axis=1)
+        want[r["question_id"]] = keys[np.argsort(d, kind="stable")[:4]].tolist()
+    found = {}
+    before = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", coalesce)
+    try:
+        for name, job in (("exact", retrieval.knn_search), ("approximate", retrieval.knn_search_approx)):
+            found[name] = {}
+            for r in job(spark, folder).orderBy("rank").collect():
+                found[name].setdefault(r["question_id"], []).append(r["chunk_key"])
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
+    assert found["exact"] == want
+    assert all(len(hits) == 4 for hits in found["approximate"].values())
+    assert sum(len(set(want[q]) & set(found["approximate"][q])) for q in want) >= 0.9 * 4 * len(want)

@@ -1,4 +1,4 @@
-"""Ordered scans over range partitions agree with a window over whole groups."""
+"""Looking back bucket by bucket agrees with a window over whole groups."""
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ def _rows(spark):
 
 def test_previous_matches_lag(spark):
     df = _rows(spark).dropDuplicates(["g", "t"])
-    got = {(r["g"], r["t"]): r["prev_v"] for r in with_previous(df, ["g"], ["t"], ["v"], ranges=7).collect()}
+    got = {(r["g"], r["t"]): r["prev_v"] for r in with_previous(df, ["g"], ["t"], ["v"], F.floor(F.col("t") / 7)).coalesce(1).collect()}
     w = Window.partitionBy("g").orderBy("t")
     want = {(r["g"], r["t"]): r["p"] for r in df.select("g", "t", F.lag("v").over(w).alias("p")).collect()}
     assert got == want
@@ -25,7 +25,7 @@ def test_previous_matches_lag(spark):
 def test_max_before_matches_range_window(spark):
     df = _rows(spark)
     got = sorted((r["g"], r["t"], r["v"], r["max_first_before"])
-                 for r in with_max_before(df, ["g"], "t", ["v"], ranges=7).collect())
+                 for r in with_max_before(df, ["g"], "t", ["v"], F.floor(F.col("t") / 7)).collect())
     w = Window.partitionBy("g").orderBy("t").rangeBetween(Window.unboundedPreceding, -1)
     want = sorted((r["g"], r["t"], r["v"], r["m"]) for r in df.select("g", "t", "v", F.max("v").over(w).alias("m")).collect())
     assert got == want

@@ -1,146 +1,50 @@
-"""The previous row within a group, without putting a whole group in one task.
+"""What came before a row in its group, without putting a whole group in one task.
 
-A window partitioned by the group sends every row of a group to one task, so
-one hot key or one busy broker partition becomes one straggler.  Here the
-rows are range-partitioned on ``(group, order)``: a large group spreads over
-many ranges.  The sorted ranges are checkpointed to the shared folder (which
-keeps their partitioning and order), each range is scanned in order in
-Arrow batches, and the first row of a range takes its predecessor from the
-last row of the ranges before it -- one row per range, gathered on the
-driver, so its size is bounded by the number of ranges, not by the data.
+A window over a group sends all its rows to one task, so one hot key or one
+busy broker partition becomes one straggler.  Here each group is cut into
+buckets along its order (days, say).  A window looks back inside the bucket, a
+second one over a single summary row per bucket looks back across buckets, and
+a join brings the two together.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
-from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def with_previous(df: DataFrame, group: Sequence[str], order: Sequence[str], carry: Sequence[str],
-                  ranges: int | None = None) -> DataFrame:
+                  bucket: Column) -> DataFrame:
     """``df`` plus ``prev_<c>`` for each ``carry`` column: its value on the previous row of the group.
 
     Rows are ordered by ``order`` within ``group``; the first row of a group
-    gets nulls.  Order values should be unique within a group.
+    gets nulls.  Order values should be unique within a group, group columns
+    not null, and ``bucket`` must never fall as the order rises.
     """
-    spark = df.sparkSession
-    n = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = list(group) + list(order)
-    ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys).checkpoint(eager=True)
-    tails = (ranged.select(F.spark_partition_id().alias("pid"), F.struct(*keys, *carry).alias("r"))
-             .groupBy("pid").agg(F.max("r").alias("last")).collect())
-    last = {t["pid"]: tuple(t["last"]) for t in tails}
-    before: dict[int, tuple | None] = {}
-    prev = None
-    for pid in range(ranged.rdd.getNumPartitions()):
-        before[pid] = prev
-        prev = last.get(pid, prev)
+    cut = df.withColumn("_bucket", bucket)
+    keys = [*group, "_bucket"]
+    last = cut.groupBy(*keys).agg(F.max_by(F.struct(*carry), F.struct(*order)).alias("_last"))
+    earlier = last.select(*keys, F.lag("_last").over(Window.partitionBy(*group).orderBy("_bucket")).alias("_earlier"))
+    inside = F.lag(F.struct(*carry)).over(Window.partitionBy(*keys).orderBy(*order))
+    return (cut.withColumn("_inside", inside).join(earlier, keys).withColumn("_prev", F.coalesce("_inside", "_earlier"))
+            .select(*df.columns, *[F.col(f"_prev.{c}").alias(f"prev_{c}") for c in carry]))
 
-    ng = len(group)
-    nk = len(keys)
-    out_schema = T.StructType(list(df.schema.fields) + [
-        T.StructField(f"prev_{c}", df.schema[c].dataType) for c in carry])
-    cols = df.columns
 
-    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        carried = before.get(TaskContext.get().partitionId())
-        for b in batches:
-            b = b[cols]
-            g = b[list(group)]
-            same = pd.Series(True, index=b.index)
-            for c in group:
-                same &= g[c].shift(1).eq(g[c]) | (g[c].shift(1).isna() & g[c].isna())
-            out = b.copy()
-            for c in carry:
-                out[f"prev_{c}"] = b[c].shift(1).where(same, None).astype(object)
-            if len(b):
-                first_group = tuple(g.iloc[0])
-                if carried is not None and tuple(carried[:ng]) == first_group:
-                    for j, c in enumerate(carry):
-                        out.at[b.index[0], f"prev_{c}"] = carried[nk + j]
-                else:
-                    for c in carry:
-                        out.at[b.index[0], f"prev_{c}"] = None
-                carried = tuple(b.iloc[-1][keys]) + tuple(b.iloc[-1][list(carry)])
-            yield out
-
-    return ranged.mapInPandas(scan, out_schema)
-
-
-def with_max_before(df: DataFrame, group: Sequence[str], order: str, value: Sequence[str],
-                    ranges: int | None = None) -> DataFrame:
+def with_max_before(df: DataFrame, group: Sequence[str], order: str, value: Sequence[str], bucket: Column) -> DataFrame:
     """``df`` plus ``max_before`` (a struct of ``value``) and ``max_first_before`` (its first field).
 
     ``max_before`` is the greatest ``value`` among rows of the same group with
-    a strictly smaller ``order``; rows with equal ``order`` do not see each
-    other.  Ranges are split on ``(group, order)``, so equal order values of a
-    group stay in one range, and each range starts from the running maximum
-    its predecessors carried, folded on the driver from one summary per range.
+    a strictly smaller ``order`` (a number); rows with equal ``order`` do not
+    see each other.  ``bucket`` is as in :func:`with_previous`.
     """
-    spark = df.sparkSession
-    n = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = list(group) + [order]
-    ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys).checkpoint(eager=True)
-    vstruct = F.struct(*value)
-    pid = F.spark_partition_id().alias("pid")
-    first = ranged.select(pid, F.struct(*keys).alias("k")).groupBy("pid").agg(F.min("k").alias("first"))
-    last = ranged.select(pid, F.struct(*group).alias("g"), vstruct.alias("v"))
-    last_g = last.groupBy("pid").agg(F.max("g").alias("g"))
-    local = (last.join(last_g, ["pid", "g"]).groupBy("pid", "g").agg(F.max("v").alias("v")))
-    summary = {r["pid"]: r for r in first.join(local, "pid").collect()}
-    carry_in: dict[int, tuple | None] = {}
-    state = None       # (group tuple, max value tuple) after the ranges so far
-    ng = len(group)
-    for p in range(ranged.rdd.getNumPartitions()):
-        carry_in[p] = state
-        s = summary.get(p)
-        if s is None:
-            continue
-        g_first = tuple(s["first"])[:ng]
-        g_last = tuple(s["g"])
-        v = tuple(s["v"])
-        if g_first == g_last and state is not None and state[0] == g_last:
-            state = (g_last, max(state[1], v, key=_order_key))
-        else:
-            state = (g_last, v)
-
-    out_schema = T.StructType(list(df.schema.fields) + [
-        T.StructField("max_before", T.StructType([df.schema[c] for c in value])),
-        T.StructField("max_first_before", df.schema[value[0]].dataType)])
-    cols = df.columns
-
-    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        carried = carry_in.get(TaskContext.get().partitionId())
-        cur_group, cur_max = (carried if carried else (None, None))
-        pending_key, pending_max = None, None      # rows of the current equal-order run
-        for b in batches:
-            b = b[cols]
-            mb, mf = [], []
-            for rec in b.to_dict("records"):
-                g = tuple(rec[c] for c in group)
-                v = tuple(rec[c] for c in value)
-                k = g + (rec[order],)
-                if g != cur_group:
-                    cur_group, cur_max, pending_key, pending_max = g, None, None, None
-                if k != pending_key:
-                    if pending_max is not None:
-                        cur_max = pending_max if cur_max is None else max(cur_max, pending_max, key=_order_key)
-                    pending_key, pending_max = k, None
-                mb.append(None if cur_max is None else dict(zip(value, cur_max)))
-                mf.append(None if cur_max is None else cur_max[0])
-                pending_max = v if pending_max is None else max(pending_max, v, key=_order_key)
-            out = b.copy()
-            out["max_before"] = mb
-            out["max_first_before"] = pd.Series(mf, index=b.index, dtype=object)
-            yield out
-
-    return ranged.mapInPandas(scan, out_schema)
-
-
-def _order_key(v: tuple) -> tuple:
-    return tuple((x is not None, x) for x in v)
+    cut = df.withColumn("_bucket", bucket)
+    keys = [*group, "_bucket"]
+    most = cut.groupBy(*keys).agg(F.max(F.struct(*value)).alias("_most"))
+    so_far = Window.partitionBy(*group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = most.select(*keys, F.max("_most").over(so_far).alias("_earlier"))
+    inside = Window.partitionBy(*keys).orderBy(order).rangeBetween(Window.unboundedPreceding, -1)
+    return (cut.withColumn("_inside", F.max(F.struct(*value)).over(inside)).join(earlier, keys)
+            .withColumn("max_before", F.greatest("_inside", "_earlier"))
+            .select(*df.columns, "max_before", F.col(f"max_before.{value[0]}").alias("max_first_before")))

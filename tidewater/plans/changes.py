@@ -198,15 +198,15 @@ HISTORY_COLUMNS = ("nome", "sobrenome", "idade", "telefone", "email")
 def column_change_history(spark: SparkSession, folder: str) -> DataFrame:
     """Per user and version, the columns that changed, with old and new values.
 
-    Versions are ordered by (ts_ms, lsn) within a user with a range-partitioned
-    ordered scan, so a user with a large share of all changes is split over
-    many tasks.
+    Versions are ordered by (ts_ms, lsn) within a user, day by day, so a user
+    with a large share of all changes is split over many tasks.
     """
     ch = user_changes(spark, folder).where(F.col("op") != "d")
     rows = distinct_changes(ch.select("id", "ts_ms", "lsn", "op", "source_table", "topic",
                                       *[F.col(f"after_usuario.{c}").cast("string").alias(c) for c in HISTORY_COLUMNS]),
                             ["id", "ts_ms", "lsn"], extra=list(HISTORY_COLUMNS), delivered=None)
-    prev = with_previous(rows.withColumn("_v", F.lit(True)), ["id"], ["ts_ms", "lsn"], [*HISTORY_COLUMNS, "_v"])
+    prev = with_previous(rows.withColumn("_v", F.lit(True)), ["id"], ["ts_ms", "lsn"], [*HISTORY_COLUMNS, "_v"],
+                         ms_date(F.col("ts_ms")))
     diffs = F.array(*[F.when(~F.col(c).eqNullSafe(F.col(f"prev_{c}")),
                              F.struct(F.lit(c).alias("column_name"), F.col(f"prev_{c}").alias("old_value"),
                                       F.col(c).alias("new_value"))) for c in HISTORY_COLUMNS])
@@ -277,13 +277,12 @@ def lag_percentiles_approx(spark: SparkSession, folder: str, accuracy: int = 10_
 def late_events(spark: SparkSession, folder: str) -> DataFrame:
     """Changes delivered after a newer change to the same key.
 
-    The newest change delivered strictly earlier comes from a
-    range-partitioned ordered scan over (topic, id, delivery), so a hot key
-    spreads over many tasks.
+    The newest change delivered strictly earlier is looked up day by day, so a
+    hot key spreads over many tasks.
     """
     ch = _deliveries(all_changes(spark, folder)).select(
         "topic", "id", "op", "ts_ms", "lsn", "delivered", F.unix_micros("delivered").alias("_t"))
-    seen = with_max_before(ch, ["topic", "id"], "_t", ["ts_ms", "lsn"])
+    seen = with_max_before(ch, ["topic", "id"], "_t", ["ts_ms", "lsn"], F.to_date("delivered"))
     return (seen.where(F.col("max_before") > F.struct("ts_ms", "lsn"))
             .select("topic", "id", "op", "ts_ms", "lsn", "delivered", F.col("max_first_before").alias("newer_ts_ms")))
 
@@ -364,8 +363,7 @@ def offset_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Gaps and rewinds in each topic partition's offsets, ordered by append time.
 
     A broker partition can hold a large share of all records, so the previous
-    offset comes from a range-partitioned ordered scan, not a window per
-    partition.
+    offset is looked up hour by hour, not in a window per partition.
     """
     recs = read_change_log(spark, folder)
     # Exact repeats count once; the record bytes enter the shuffle as two 64-bit hashes.
@@ -373,7 +371,8 @@ def offset_gaps(spark: SparkSession, folder: str) -> DataFrame:
                       F.xxhash64("key").alias("_hk"), F.xxhash64("value").alias("_hv"),
                       F.hash("key", "value").alias("_h2"))
           .dropDuplicates().select("topic", "partition", "offset", "timestamp"))
-    steps = with_previous(df, ["topic", "partition"], ["timestamp", "offset"], ["offset"])
+    steps = with_previous(df, ["topic", "partition"], ["timestamp", "offset"], ["offset"],
+                          F.date_trunc("hour", "timestamp"))
     steps = steps.where(F.col("prev_offset").isNotNull() & (F.col("offset") != F.col("prev_offset") + 1))
     kind = F.when(F.col("offset") > F.col("prev_offset"), F.lit("gap")).otherwise(F.lit("rewind"))
     return steps.select("topic", "partition", "prev_offset", "offset", kind.alias("kind"),

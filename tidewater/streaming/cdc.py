@@ -102,10 +102,13 @@ def copy_records(source: DataFrame, path: str, checkpoint: str, trigger: dict |
             .trigger(**(trigger or {"availableNow": True})).start(path))
 
 
-def console_tail(decoded: DataFrame, checkpoint: str, continuous: bool = False,
-                 rows: int = 1_000_000) -> StreamingQuery:
-    """Print decoded rows in full; continuous processing where the source supports it."""
-    w = (decoded.writeStream.format("console").option("truncate", "false").option("numRows", str(rows))
+def console_tail(decoded: DataFrame, checkpoint: str, continuous: bool = False) -> StreamingQuery:
+    """Print decoded rows in full; continuous processing where the source supports it.
+
+    A micro-batch is printed whole, so bound it where it is read: by files or
+    offsets per trigger.
+    """
+    w = (decoded.writeStream.format("console").option("truncate", "false").option("numRows", str(2**31 - 1))
          .option("checkpointLocation", checkpoint))
     w = w.trigger(continuous="1 second") if continuous else w.trigger(processingTime=TRIGGER_INTERVAL)
     return w.start()
