@@ -22,6 +22,7 @@ def test_counts_match_a_plain_version(documents):
     texts = [None, "", " \n\t ", "a", "a b", "a b c", "a b c a b c", "a a a a", "é ß é ß é ß", "x\n\nx\n x\n#*|<"]
     texts += [" ".join(rng.choice("abcd") + rng.choice(["", "\n", "\t"]) for _ in range(rng.randint(1, 120)))
               for _ in range(60)]
+    texts += [f"{i} {i + 1} {i + 2} {i + 3}" for i in range(100)]
     texts.append(" ".join(rng.choice("abcdefghijklmnop") for _ in range(5000)))
     rows = {r["doc_id"]: r for r in judge_documents(documents(*enumerate(texts))).collect()}
     for i, text in enumerate(texts):

@@ -39,7 +39,8 @@ def _sharing(keys: Column) -> Column:
     """Positions whose sort key has the same hash part as another one's."""
     close = F.lit(POSITION_MASK)
     return let(F.sort_array(keys), lambda s: F.transform(
-        F.filter(s, lambda x, i: (F.get(s, i + 1) - x < close) | (x - F.get(s, i - 1) < close)),
+        F.filter(s, lambda x, i: (F.try_subtract(F.get(s, i + 1), x) < close)
+                 | (F.try_subtract(x, F.get(s, i - 1)) < close)),
         lambda x: x.bitwiseAND(close)))
 
 
@@ -48,7 +49,8 @@ def repeated_window_words(words: Column, width: int = 3) -> Column:
 
     Windows are compared by 64-bit hash in two sorts, on the low 36 bits and
     then, among the windows that agree there, on the high 28.  Sort keys that
-    are closer than a position's range share their hash part.
+    are closer than a position's range share their hash part; a gap too wide for
+    a number is none.
     """
     count = F.greatest(F.size(words) - (width - 1), F.lit(0))
     hashes = F.slice(F.transform(words, lambda w, i: F.xxhash64(w, *[F.get(words, i + k) for k in range(1, width)])),
