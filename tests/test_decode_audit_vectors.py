@@ -55,6 +55,31 @@ def test_reject_reasons(spark):
     assert sorted(r["offset"] for r in valid.collect()) == [0, 1, 10]
 
 
+def test_validity_follows_the_declared_json_types(spark):
+    # Made-up change values, each off in one way.
+    good = {"before": None, "after": ROW, "source": {"lsn": 5, "ts_ms": 1}, "op": "c", "ts_ms": 10}
+    cases = [
+        (_wrapped(dict(good, after=dict(ROW, nome=5))), "type_mismatch"),
+        (_wrapped(dict(good, after=dict(ROW, email=True))), "type_mismatch"),
+        (_wrapped(dict(good, after=dict(ROW, email={"a": 1}))), "type_mismatch"),
+        (_wrapped(dict(good, after=dict(ROW, nome='"nome": 5'))), None),
+        (_wrapped(dict(good, after=dict(ROW, other={"nome": 5}))), None),
+        (_wrapped(dict(good, source={"lsn": "x"})), None),
+        (_wrapped(good) + " rest", "not_json"), (_wrapped(good) * 2, "not_json"), ("", "not_json"),
+        (_wrapped(good) + " \n", None), (json.dumps({"payload": None}), "no_envelope"),
+    ]
+    got = env.decode_changes(_record(spark, [v for v, _ in cases]), [USERS]).orderBy("offset").collect()
+    assert [r["reason"] for r in got] == [reason for _, reason in cases]
+
+
+def test_topics_without_a_declared_table_are_checked_too(spark):
+    # Made-up records of a topic that no table is declared for.
+    good = {"before": None, "after": {"id": "1"}, "op": "c", "ts_ms": 10}
+    values = [_wrapped(good), "{", _wrapped(dict(good, op="z")), _wrapped(dict(good, after={}))]
+    found = env.rejects(_record(spark, values).withColumn("topic", F.lit("a.b.c"))).collect()
+    assert {r["offset"]: r["reason"] for r in found} == {1: "not_json", 2: "bad_op", 3: "null_key"}
+
+
 def test_encode_then_decode_gives_the_row_back(spark):
     # Made-up users, one with nulls in every optional field.
     rows = spark.createDataFrame([

@@ -4,6 +4,7 @@ Times are 2024-01-01 00:00 UTC plus an offset; the rows are made up for the test
 """
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -91,3 +92,37 @@ def test_moved_key_leaves_no_empty_partition(spark, scratch):
     days = sorted((r["day"], r["rows"]) for r in table.partition_counts(spark).collect())
     # Day 1 keeps user 2; day 2 holds user 1 (moved there); user 3 is deleted.
     assert days == [(1, 1), (2, 1)]
+
+
+def test_a_replacement_cut_short_is_finished_by_the_next_write(spark, scratch, monkeypatch):
+    rows = lake_rows(records(spark, CASES)).persist()
+    table = LakeTable(f"{scratch}/t", USERS)
+    table.apply(spark, rows.where("batch = 1"), 1)
+
+    def dies_midway(self, spark, pending):
+        # The old partition is gone and the new one is not there yet.
+        os.rename(f"{self.path}/year=2024/month=1/day=1", f"{scratch}/gone")
+        raise RuntimeError("lost")
+
+    with monkeypatch.context() as m:
+        m.setattr(LakeTable, "_replace", dies_midway)
+        with pytest.raises(RuntimeError, match="lost"):
+            table.apply(spark, rows.where("batch = 2"), 2)
+    table.apply(spark, rows.where("batch = 3"), 3)
+    assert table_view(spark, table) == [("1", 2, 33), ("2", 1, 26)]
+    assert table.recover(spark) == 0
+
+
+def test_compaction_merges_files_and_keeps_every_row(spark, scratch):
+    rows = lake_rows(records(spark, CASES)).persist()
+    whole = LakeTable(f"{scratch}/whole", USERS)
+    whole.apply(spark, rows, "all")
+    table = LakeTable(f"{scratch}/small", USERS)
+    for r in whole.read_all(spark).collect():
+        (spark.createDataFrame([r], table.schema).write.mode("append")
+         .partitionBy("year", "month", "day").parquet(table.path))
+    before = sorted(map(tuple, table.read_all(spark).collect()), key=repr)
+    assert table.compact(spark) == [20240102]
+    assert sorted(map(tuple, table.read_all(spark).collect()), key=repr) == before
+    assert {r["files"] for r in table.files(spark).collect()} == {1}
+    assert table.compact(spark) == []

@@ -27,12 +27,11 @@ def primary_key(df: DataFrame, table_name: str, key: str = "id") -> DataFrame:
 def foreign_key(child: DataFrame, column: str, parent: DataFrame, parent_key: str, relation: str) -> DataFrame:
     """Non-null references without a parent row: relation, missing_key, rows.
 
-    The anti join shuffles only key columns; adaptive execution splits a hot
-    reference across tasks.
+    Rows are counted per reference first, so a hot reference enters the join as one row.
     """
-    refs = child.where(F.col(column).isNotNull()).select(F.col(column).alias("_ref"))
+    refs = child.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("_ref")).agg(F.count("*").alias("rows"))
     keys = parent.where(F.col(parent_key).isNotNull()).select(F.col(parent_key).alias("_ref")).distinct()
-    return (refs.join(keys, "_ref", "left_anti").groupBy("_ref").agg(F.count("*").alias("rows"))
+    return (refs.join(keys, "_ref", "left_anti")
             .select(F.lit(relation).alias("relation"), F.col("_ref").alias("missing_key"), "rows"))
 
 

@@ -8,7 +8,8 @@ field has another JSON type.
 A record is valid when its value is one JSON object with a ``payload`` object,
 ``op`` is one of r, c, u, d, every declared row-image field has its declared
 JSON type, and the key (``after.id``, or ``before.id`` for a delete) is not
-null.  Unknown members are ignored.  Tombstones (null values) are neither
+null.  Unknown members are ignored, and a source position of the wrong type
+reads as null.  Tombstones (null values) are neither
 valid nor rejected.
 """
 
@@ -19,9 +20,10 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidewater.functions import epoch_seconds, ms_date, utf8_text
-from tidewater.schemas import ALL_TABLES, OPS, USERS, TableSpec, envelope_schema
+from tidewater.schemas import ALL_TABLES, ANY_TABLE, OPS, USERS, TableSpec, envelope_schema
 
 PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
 
@@ -35,23 +37,77 @@ def _parsed(spec: TableSpec) -> str:
 
 def _pick(specs: Sequence[TableSpec], path: str) -> Column:
     """The same member of whichever table's parse applied to this record."""
+    path = path if path == "_corrupt" else f"value.{path}"
     cols = [F.col(f"{_parsed(s)}.{path}") for s in specs]
     return cols[0] if len(cols) == 1 else F.coalesce(*cols)
 
 
+def _applies(spec: TableSpec) -> Column:
+    return F.col("source_table").isNull() if spec is ANY_TABLE else F.col("topic") == spec.topic
+
+
+def _enclosed(text: Column) -> Column:
+    """The value as a member of an object: trailing text then breaks the parse."""
+    return F.concat(F.lit('{"value":'), text, F.lit("}"))
+
+
+def _mistyped(spec: TableSpec) -> Column:
+    """Whether a declared row-image field has another JSON type than declared.
+
+    The typed parse turns a number in a text field into text, so the images are
+    read once more with their types kept.  Callers ask this only of records
+    that :func:`_suspicious` or the parse itself points out.
+    """
+    def wrong(image: Column) -> Column:
+        checks = []
+        for f in spec.row.fields:
+            kind = F.schema_of_variant(F.try_variant_get(image, f"$.{f.name}", "variant"))
+            if isinstance(f.dataType, T.StringType):
+                bad = ~kind.isin("STRING", "VOID")
+            else:
+                fits = F.try_variant_get(image, f"$.{f.name}", f.dataType.simpleString()).isNotNull()
+                bad = (kind != "VOID") & ~((kind == "BIGINT") & fits)
+            checks.append(F.coalesce(bad, F.lit(False)))
+        return reduce(lambda a, b: a | b, checks)
+
+    images = "before variant, after variant"
+    j = F.from_json("value_text", f"payload struct<{images}>, {images}")
+    return F.exists(F.transform(F.array(j), lambda v: F.exists(
+        F.array(v["payload"]["before"], v["payload"]["after"], v["before"], v["after"]), wrong)), lambda x: x)
+
+
+def _suspicious(spec: TableSpec) -> Column:
+    """A declared text field's name followed by something else than text or null."""
+    names = "|".join(f.name for f in spec.row.fields if isinstance(f.dataType, T.StringType))
+    return F.col("value_text").rlike(rf'"(?:{names})"\s*:\s*[^"n\s]')
+
+
+def type_mismatch(specs: Sequence[TableSpec]) -> Column:
+    """Whether a parsed record holds a row-image field of the wrong JSON type."""
+    out = F.lit(False)
+    for s in specs:
+        if s is not ANY_TABLE:
+            doubtful = F.col(f"{_parsed(s)}._corrupt").isNotNull() | _suspicious(s)
+            out = F.when(_applies(s), F.when(doubtful, _mistyped(s)).otherwise(False)).otherwise(out)
+    return out
+
+
 def parse_records(records: DataFrame, specs: Sequence[TableSpec] = ALL_TABLES) -> DataFrame:
     """Add ``value_text``, ``source_table`` and one parsed-envelope column per table.
 
     Only the branch for the record's own topic runs, so each value is parsed once.
-    Records of other topics get a null ``source_table``.
+    Records of other topics get a null ``source_table``; they are parsed only
+    where ``ANY_TABLE`` is among the specs.
     """
     specs = list(specs)
     table = None
     for s in specs:
+        if s is ANY_TABLE:
+            continue
         table = F.when(F.col("topic") == s.topic, F.lit(s.name)) if table is None \
             else table.when(F.col("topic") == s.topic, F.lit(s.name))
     df = records.withColumn("value_text", utf8_text(F.col("value"))).withColumn("source_table", table)
-    parsed = [F.when(F.col("topic") == s.topic, F.from_json("value_text", envelope_schema(s), PARSE_OPTIONS))
+    parsed = [F.when(_applies(s), F.from_json(_enclosed(F.col("value_text")), envelope_schema(s), PARSE_OPTIONS))
               .alias(_parsed(s)) for s in specs]
     # A generator fences the parse: filters on decoded fields cannot be pushed
     # below it, so Catalyst never copies the JSON parse into a filter.
@@ -75,17 +131,18 @@ def decode_changes(records: DataFrame, specs: Sequence[TableSpec] = ALL_TABLES,
     op = _pick(specs, "payload.op")
     key = F.when(op == "d", _pick(specs, "payload.before.id")).otherwise(_pick(specs, "payload.after.id"))
     has_payload = reduce(lambda a, b: a | b,
-                         [F.col(f"{_parsed(s)}.payload").isNotNull() for s in specs])
+                         [F.col(f"{_parsed(s)}.value.payload").isNotNull() for s in specs])
     corrupt = _pick(specs, "_corrupt")
     bare = (~has_payload) & _pick(specs, "op").isNotNull()
     # Broken text parses to all nulls; only those rows pay for a second look.
-    not_json = F.json_object_keys(F.col("value_text")).isNull()
+    not_json = (F.json_object_keys(F.col("value_text")).isNull()
+                | F.json_object_keys(_enclosed(F.col("value_text"))).isNull())
     no_object = ~has_payload & corrupt.isNotNull() & ~bare
     reason = (F.when(F.col("value").isNull(), F.lit(None))
               .when(no_object & not_json, F.lit("not_json"))
               .when(~has_payload, F.lit("no_envelope"))
               .when(op.isNull() | ~op.isin(*OPS), F.lit("bad_op"))
-              .when(corrupt.isNotNull(), F.lit("type_mismatch"))
+              .when(type_mismatch(specs), F.lit("type_mismatch"))
               .when(key.isNull(), F.lit("null_key")))
     out = [c for c in records.columns] + ["value_text", "source_table"]
     cols = [F.col(c) for c in out] + [
@@ -103,7 +160,7 @@ def decode_changes(records: DataFrame, specs: Sequence[TableSpec] = ALL_TABLES,
         reason.alias("reason"),
     ]
     if images:
-        cols += [F.when(op != "d", F.col(f"{_parsed(s)}.payload.after")).alias(f"after_{s.table}")
+        cols += [F.when(op != "d", F.col(f"{_parsed(s)}.value.payload.after")).alias(f"after_{s.table}")
                  for s in specs]
     return df.select(*cols)
 
@@ -115,8 +172,11 @@ def valid_changes(records: DataFrame, specs: Sequence[TableSpec] = ALL_TABLES,
         F.col("value").isNotNull() & F.col("reason").isNull())
 
 
-def rejects(records: DataFrame, specs: Sequence[TableSpec] = ALL_TABLES) -> DataFrame:
-    """Records that cannot be decoded, with the first reason that applies; tombstones excluded."""
+def rejects(records: DataFrame, specs: Sequence[TableSpec] = (*ALL_TABLES, ANY_TABLE)) -> DataFrame:
+    """Records that cannot be decoded, with the first reason that applies; tombstones excluded.
+
+    Records of topics without a declared table are held to the envelope and key only.
+    """
     return (decode_changes(records, specs, images=False)
             .where(F.col("reason").isNotNull())
             .select("topic", "partition", "offset", "timestamp", "reason", "value_text"))

@@ -12,9 +12,12 @@ merged into only the partitions it touches:
    ``order="event"`` keeps the greatest ``(ts_ms, lsn)`` per identity (stored
    deletion markers take part, so an older change cannot revive a deleted
    key); ``order="arrival"`` lets the batch replace stored rows;
-4. stage the merged rows as a reliable checkpoint in the shared folder, then
-   overwrite the touched partitions from it (dynamic partition overwrite) and
-   drop touched partitions left empty.
+4. stage the merged rows below ``_pending`` in the table's folder, overwrite
+   the touched partitions from there (dynamic partition overwrite), empty the
+   touched partitions left without rows, and drop the staged copy.
+
+A job that dies inside step 4 leaves its complete staged copy behind, and the
+next write finishes that replacement first, so no stored row is lost.
 
 Merging is deterministic, so applying a batch again -- a replay after a
 failure between the write and the stream's commit -- leaves the table as it
@@ -24,6 +27,7 @@ hidden by :meth:`LakeTable.read`.  This assumes one writer per table.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -52,13 +56,8 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
-def is_directory(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
-
-
 def _remove_own(spark: SparkSession, path: str) -> None:
-    """Delete a folder this module created itself (a staging copy or an emptied partition)."""
+    """Delete a staged copy that the calling write made itself."""
     fs, p = _fs(spark, path)
     if fs.exists(p):
         fs.delete(p, True)
@@ -146,6 +145,7 @@ class LakeTable:
         order = ([arrival] if arrival and self.order == "arrival" else []) + ["ts_ms", "lsn"]
         rows = latest(rows, self.identity, order).select(*self.columns).persist(StorageLevel.MEMORY_AND_DISK)
         try:
+            self.recover(spark)
             if not self.exists(spark):
                 self._write(rows, self.path, dynamic=True)
                 return sorted(self._day_keys(spark, self.path))
@@ -165,18 +165,83 @@ class LakeTable:
                 merged = latest(old.unionByName(rows), self.identity)
             else:
                 merged = old.join(rows.select(*self.identity), self.identity, "left_anti").unionByName(rows)
-            # The staged copy: a reliable checkpoint in the shared folder, which
-            # cuts the plan off from the files about to be overwritten.
-            staged = merged.checkpoint(eager=True)
-            kept = {r[0] for r in staged.select(_day_key()).distinct().collect()}
-            if kept:
-                self._write(staged, self.path, dynamic=True)
-            for k in set(touched) - kept:
-                _remove_own(spark, f"{self.path}/year={k // 10000}/month={k // 100 % 100}/day={k % 100}")
+            pending = self._stage(spark, merged, touched)
+            self._replace(spark, pending)
+            _remove_own(spark, pending)
             return touched
         finally:
             rows.unpersist()
 
+    def _stage(self, spark: SparkSession, rows: DataFrame, touched: list[int]) -> str:
+        """Write the new contents of the ``touched`` days aside; complete once ``rows/_SUCCESS`` exists."""
+        pending = f"{self.path}/_pending/{uuid.uuid4().hex}"
+        spark.createDataFrame([(k,) for k in touched], "k int").coalesce(1).write.parquet(f"{pending}/days")
+        rows.write.parquet(f"{pending}/rows")
+        return pending
+
+    def _replace(self, spark: SparkSession, pending: str) -> None:
+        """Put a staged copy in place of the stored days; doing it twice gives the same table."""
+        staged = spark.read.schema(self.schema).parquet(f"{pending}/rows")
+        touched = {r[0] for r in spark.read.parquet(f"{pending}/days").collect()}
+        kept = {r[0] for r in staged.select(_day_key()).distinct().collect()}
+        if kept:
+            self._write(staged, self.path, dynamic=True)
+        stored = T.StructType([f for f in self.schema.fields if f.name not in PARTITION_COLUMNS])
+        for k in sorted(touched - kept):
+            (spark.createDataFrame([], stored).coalesce(1).write.mode("overwrite")
+             .parquet(f"{self.path}/year={k // 10000}/month={k // 100 % 100}/day={k % 100}"))
+
+    def recover(self, spark: SparkSession) -> int:
+        """Finish replacements that an earlier write staged but did not complete; returns their number."""
+        fs, root = _fs(spark, f"{self.path}/_pending")
+        if not fs.exists(root):
+            return 0
+        finished = 0
+        for entry in fs.listStatus(root):
+            pending = entry.getPath().toString()
+            if path_exists(spark, f"{pending}/rows/_SUCCESS") and not path_exists(spark, f"{pending}/done"):
+                self._replace(spark, pending)
+                fs.create(_fs(spark, f"{pending}/done")[1]).close()
+                finished += 1
+        return finished
+
+    def files(self, spark: SparkSession) -> DataFrame:
+        """Per partition: visible ``rows``, and number and total size of the ``files`` that hold its rows."""
+        per_file = (self.read_all(spark)
+                    .select(*PARTITION_COLUMNS, "op", F.col("_metadata.file_path").alias("f"),
+                            F.col("_metadata.file_size").alias("size"))
+                    .groupBy(*PARTITION_COLUMNS, "f", "size").agg(F.count_if(F.col("op") != "d").alias("n")))
+        return per_file.groupBy(*PARTITION_COLUMNS).agg(
+            F.sum("n").alias("rows"), F.count("*").alias("files"), F.sum("size").alias("bytes"))
+
+    def compact(self, spark: SparkSession, file_bytes: int = 128 * 1024 * 1024) -> list[int]:
+        """Merge small files: a day of up to ``file_bytes`` ends as one file, a larger one as files of that size.
+
+        Only days with more files than that are rewritten; returns their keys
+        (yyyymmdd).  The staged copy must hold the same rows as the stored days
+        before it takes their place.
+        """
+        self.recover(spark)
+        wanted = F.greatest(F.lit(1), F.ceil(F.col("bytes") / F.lit(file_bytes))).cast("int")
+        # One entry per calendar day: bounded by the calendar, not by the data.
+        slices = {r["k"]: r["n"] for r in self.files(spark).where(F.col("files") > wanted)
+                  .select(_day_key().alias("k"), wanted.alias("n")).collect()}
+        if not slices:
+            return []
+        stored = self.read_all(spark).where(_day_key().isin(list(slices))).select(*self.columns)
+        pending = self._stage(spark, stored, sorted(slices))
+        staged = spark.read.schema(self.schema).parquet(f"{pending}/rows")
+
+        def digest(rows: DataFrame):
+            return rows.agg(F.count("*"), F.sum(F.xxhash64(*self.columns).cast("decimal(38,0)"))).first()
+
+        if digest(stored) != digest(staged):
+            _remove_own(spark, pending)
+            raise RuntimeError(f"the compacted copy of {self.path} differs from the stored rows; nothing was replaced")
+        self._replace(spark, pending)
+        _remove_own(spark, pending)
+        return sorted(slices)
+
     def partition_counts(self, spark: SparkSession) -> DataFrame:
         """Visible rows per partition; partitions holding only markers are absent."""
         return self.read(spark).groupBy(*PARTITION_COLUMNS).agg(F.count("*").alias("rows"))

@@ -15,7 +15,7 @@ from tidewater.operators import envelope as env
 from tidewater.operators.merge import distinct_changes, latest
 from tidewater.operators.sequence import with_max_before, with_previous
 from tidewater.schemas import ADDRESSES, ALL_TABLES, PUBLICATIONS, USERS, TableSpec
-from tidewater.session import use_utc
+from tidewater.session import run_dir, use_utc
 from tidewater.sources.tables import read_change_log
 
 # Instants used by the incremental and point-in-time reads (epoch ms, UTC).
@@ -94,11 +94,11 @@ def bare_payload_parse(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
     recs = read_change_log(spark, folder, USERS)
     p = env.parse_records(recs, [USERS])
-    e = "_env_usuario_usuario"
+    e = "_env_usuario_usuario.value"
     op = F.col(f"{e}.op")
     key = F.when(op == "d", F.col(f"{e}.before.id")).otherwise(F.col(f"{e}.after.id"))
     ok = (F.col("value").isNotNull() & F.col(f"{e}.payload").isNull() & op.isin("r", "c", "u", "d")
-          & F.col(f"{e}._corrupt").isNull() & key.isNotNull())
+          & ~env.type_mismatch([USERS]) & key.isNotNull())
     after = [F.when(op != "d", F.col(f"{e}.after.{c}")).alias(c) for c in USERS.columns if c != "id"]
     return p.where(ok).select("partition", "offset", key.alias("id"), *after,
                               op.alias("op"), F.col(f"{e}.ts_ms").alias("ts_ms"))
@@ -128,9 +128,11 @@ def date_parts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def decode_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """Records of any captured table that cannot be decoded, with the reason."""
+    """Records that cannot be decoded, with the reason, stored as a table beside the lake's."""
     use_utc(spark)
-    return env.rejects(read_change_log(spark, folder, *ALL_TABLES), ALL_TABLES)
+    path = f"{run_dir(spark, 'decode_rejects')}/rejects"
+    env.rejects(read_change_log(spark, folder)).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def console_rows(changes: DataFrame) -> DataFrame:
@@ -167,18 +169,30 @@ def _deliveries(changes: DataFrame) -> DataFrame:
     return distinct_changes(changes, ["topic"] + IDENTITY)
 
 
+# A key's changes are spread over this many groups when they are compared with its delete.
+SPREAD = 32
+
+
+def _older_but_later(deletes: DataFrame, changes: DataFrame, keys: list[str]) -> DataFrame:
+    """Changes older than their key's delete yet delivered after it, counted per key.
+
+    ``deletes`` has one row per key; it is repeated for each of ``SPREAD``
+    parts of a key's changes, so a hot key is joined in many tasks.
+    """
+    d = deletes.select(*keys, F.struct("ts_ms", "lsn").alias("_deleted"), F.col("delivered").alias("_at"),
+                       F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("_part"))
+    c = changes.select(*keys, "ts_ms", "lsn", "delivered",
+                       F.pmod(F.xxhash64("ts_ms", "lsn", "op"), F.lit(SPREAD)).cast("int").alias("_part"))
+    return (c.join(d, [*keys, "_part"])
+            .where((F.struct("ts_ms", "lsn") < F.col("_deleted")) & (F.col("delivered") > F.col("_at")))
+            .groupBy(*keys).agg(F.count("*").alias("late_changes"), F.max("delivered").alias("last_delivered")))
+
+
 def apply_deletes(spark: SparkSession, folder: str) -> DataFrame:
     """Users whose latest change is a delete, and how many older changes arrived after it."""
     ch = _deliveries(user_changes(spark, folder))
-    won = latest(ch, ["id"])
-    dels = won.where(F.col("op") == "d").select(
-        "id", "ts_ms", "lsn", F.col("delivered").alias("d_delivered"))
-    older = ch.select("id", F.col("ts_ms").alias("c_ts"), F.col("lsn").alias("c_lsn"),
-                      F.col("delivered").alias("c_delivered"))
-    late = (dels.join(older, "id")
-            .where((F.struct("c_ts", "c_lsn") < F.struct("ts_ms", "lsn"))
-                   & (F.col("c_delivered") > F.col("d_delivered")))
-            .groupBy("id").agg(F.count("*").alias("late_changes")))
+    dels = latest(ch, ["id"]).where(F.col("op") == "d")
+    late = _older_but_later(dels, ch, ["id"])
     return (dels.join(late, "id", "left")
             .select("id", "ts_ms", "lsn", F.coalesce("late_changes", F.lit(0)).cast("bigint").alias("late_changes")))
 
@@ -290,15 +304,10 @@ def late_events(spark: SparkSession, folder: str) -> DataFrame:
 def late_changes_after_delete(spark: SparkSession, folder: str) -> DataFrame:
     """Deleted keys that received an older change after the delete was delivered."""
     ch = _deliveries(all_changes(spark, folder))
-    dels = (latest(ch, ["topic", "id"]).where(F.col("op") == "d")
-            .select("topic", "id", F.col("ts_ms").alias("delete_ts_ms"), F.col("lsn").alias("d_lsn"),
-                    F.col("delivered").alias("d_delivered")))
-    other = ch.select("topic", "id", "ts_ms", "lsn", "delivered")
-    return (dels.join(other, ["topic", "id"])
-            .where((F.struct("ts_ms", "lsn") < F.struct("delete_ts_ms", "d_lsn"))
-                   & (F.col("delivered") > F.col("d_delivered")))
-            .groupBy("topic", "id", "delete_ts_ms")
-            .agg(F.count("*").alias("late_changes"), F.max("delivered").alias("last_delivered")))
+    dels = latest(ch, ["topic", "id"]).where(F.col("op") == "d")
+    return (_older_but_later(dels, ch, ["topic", "id"])
+            .join(dels.select("topic", "id", F.col("ts_ms").alias("delete_ts_ms")), ["topic", "id"])
+            .select("topic", "id", "delete_ts_ms", "late_changes", "last_delivered"))
 
 
 def transaction_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,9 +9,12 @@ unless a job says otherwise.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidewater.operators import capture, exports
 from tidewater.operators import envelope as env
@@ -35,16 +38,20 @@ def users_table(root: str, compat: bool = False) -> LakeTable:
     return LakeTable(f"{root}/usuarios", USERS)
 
 
-def stream_upsert(spark: SparkSession, source_path: str, root: str, compat: bool = False,
+def stream_upsert(spark: SparkSession, source: str | DataFrame, root: str, compat: bool = False,
                   once: bool = True, batch_fn=None, files_per_batch: int | None = None) -> LakeTable:
-    """Run the upsert stream from ``source_path`` into ``root`` until the input is consumed.
+    """Run the upsert stream from ``source`` into ``root`` until the input is consumed.
+
+    ``source`` is a folder of record files, or any stream with the broker's
+    record columns, such as ``stream_kafka`` gives.
 
     The checkpoint is ``root/_checkpoint``: running again with the same root
     resumes after the last committed batch.
     """
     use_utc(spark)
     table = users_table(root, compat)
-    source = stream_change_log(spark, source_path, USERS, max_files_per_trigger=files_per_batch)
+    if isinstance(source, str):
+        source = stream_change_log(spark, source, USERS, max_files_per_trigger=files_per_batch)
     trigger = {"availableNow": True} if once else {"processingTime": cdc.TRIGGER_INTERVAL}
     q = cdc.start_upsert(source, table, f"{root}/rejects", f"{root}/_checkpoint", trigger,
                          batch_fn=batch_fn(table, f"{root}/rejects") if batch_fn else None)
@@ -188,11 +195,16 @@ def lake_scan(spark: SparkSession, folder: str, year: int = 2024, month: int = 3
 
 
 def publish(spark: SparkSession, table: LakeTable, database: str = "lake", name: str = "usuarios") -> str:
-    """Register ``table`` as an external partitioned Parquet table; idempotent."""
+    """Register ``table`` as an external partitioned Parquet table.
+
+    Publishing again points the name at the given table's folder and columns;
+    the files of an external table stay when its entry is replaced.
+    """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{shared_dir(spark)}/catalog/{database}.db'")
     full = f"{database}.{name}"
     cols = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in table.spec.row.fields)
-    spark.sql(f"""CREATE TABLE IF NOT EXISTS {full} ({cols}, op string, ts_ms bigint, lsn bigint, ts_unix double,
+    spark.sql(f"DROP TABLE IF EXISTS {full}")
+    spark.sql(f"""CREATE TABLE {full} ({cols}, op string, ts_ms bigint, lsn bigint, ts_unix double,
                   year int, month int, day int) USING parquet PARTITIONED BY (year, month, day)
                   LOCATION '{table.path}'""")
     spark.catalog.recoverPartitions(full)
@@ -201,7 +213,7 @@ def publish(spark: SparkSession, table: LakeTable, database: str = "lake", name:
 
 def lake_catalog_publish(spark: SparkSession, folder: str) -> DataFrame:
     """Build the users table, publish it in the catalog, and count visible rows per partition."""
-    root = f"{shared_dir(spark)}/lake"
+    root = run_dir(spark, "lake_catalog_publish")
     table = stream_upsert(spark, table_path(folder, "change_log"), root)
     full = publish(spark, table)
     spark.catalog.refreshTable(full)
@@ -213,13 +225,15 @@ def external_table_roundtrip(spark: SparkSession, folder: str, path: str | None
                              name: str = "exports.compras") -> DataFrame:
     """Write the purchases export as an external table partitioned by payment status and read it back."""
     use_utc(spark)
-    path = path or f"{shared_dir(spark)}/external/compras"
+    path = path or f"{run_dir(spark, 'external')}/compras"
     df = read_table(spark, folder, "compras")
-    df.write.mode("overwrite").partitionBy("status_pagamento").parquet(path)
+    # A status that left the export must leave the table too, so the whole table is replaced.
+    df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("status_pagamento").parquet(path)
     db = name.split(".")[0]
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{shared_dir(spark)}/catalog/{db}.db'")
     cols = ", ".join(f"{c} string" for c in df.columns if c != "status_pagamento")
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}, status_pagamento string) USING parquet "
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(f"CREATE TABLE {name} ({cols}, status_pagamento string) USING parquet "
               f"PARTITIONED BY (status_pagamento) LOCATION '{path}'")
     spark.catalog.recoverPartitions(name)
     spark.catalog.refreshTable(name)
@@ -242,24 +256,38 @@ def lake_sql(spark: SparkSession, folder: str, sql: str = DEFAULT_LAKE_SQL) -> D
     return spark.sql(sql)
 
 
-def cdc_backfill_all_tables(spark: SparkSession, folder: str) -> DataFrame:
-    """Load all four captured tables from the change log into keyed lake tables, with rejects."""
+def lake_tables(root: str) -> dict[str, LakeTable]:
+    """The four captured tables' lake tables below ``root``, by source table name."""
+    return {s.name: LakeTable(f"{root}/{EXPORT_NAMES[s]}", s) for s in ALL_TABLES}
+
+
+def backfill(spark: SparkSession, folder: str, root: str) -> dict[str, LakeTable]:
+    """Load all four captured tables from the change log into lake tables, rejects beside them."""
     use_utc(spark)
-    root = run_dir(spark, "cdc_backfill_all_tables")
     recs = read_change_log(spark, folder, *ALL_TABLES)
     decoded = env.decode_changes(recs, ALL_TABLES)
+    # Raw text is kept for rejects only.
+    decoded = decoded.where(F.col("value").isNotNull()).withColumn(
+        "value_text", F.when(F.col("reason").isNotNull(), F.col("value_text"))).drop("key", "value")
     decoded.write.mode("overwrite").parquet(f"{root}/_decoded")
     decoded = spark.read.parquet(f"{root}/_decoded")
-    rejected = (decoded.where(F.col("value").isNotNull() & F.col("reason").isNotNull())
+    rejected = (decoded.where(F.col("reason").isNotNull())
                 .select("topic", "partition", "offset", "timestamp", "reason", "value_text"))
     rejected.write.mode("overwrite").parquet(f"{root}/rejects")
-    good = decoded.where(F.col("value").isNotNull() & F.col("reason").isNull())
+    good = decoded.where(F.col("reason").isNull())
+    tables = lake_tables(root)
+    for name, t in tables.items():
+        t.apply(spark, env.lake_columns(good.where(F.col("source_table") == name), t.spec), "backfill")
+    return tables
+
+
+def cdc_backfill_all_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Live, deleted and rejected counts after loading all four tables from the change log."""
+    root = run_dir(spark, "cdc_backfill_all_tables")
     counts = []
-    for s in ALL_TABLES:
-        t = LakeTable(f"{root}/{EXPORT_NAMES[s]}", s)
-        t.apply(spark, env.lake_columns(good.where(F.col("source_table") == s.name), s), "backfill")
+    for name, t in backfill(spark, folder, root).items():
         counts.append(t.read_all(spark).agg(
-            F.lit(s.name).alias("source_table"), F.count_if(F.col("op") != "d").alias("live_keys"),
+            F.lit(name).alias("source_table"), F.count_if(F.col("op") != "d").alias("live_keys"),
             F.count_if(F.col("op") == "d").alias("deleted_keys")))
     out = counts[0]
     for c in counts[1:]:
@@ -269,3 +297,70 @@ def cdc_backfill_all_tables(spark: SparkSession, folder: str) -> DataFrame:
     return (out.join(rej, "source_table", "left")
             .select("source_table", "live_keys", "deleted_keys",
                     F.coalesce("rejected", F.lit(0)).cast("bigint").alias("rejected")))
+
+
+def stream_all_tables(spark: SparkSession, source: DataFrame, root: str, once: bool = True) -> dict[str, LakeTable]:
+    """Stream the changes of all four captured tables into their lake tables below ``root``.
+
+    ``source`` is any stream with the broker's record columns.  Rejects lie in
+    ``root/rejects``; running again with the same ``root`` resumes.
+    """
+    use_utc(spark)
+    tables = lake_tables(root)
+    trigger = {"availableNow": True} if once else {"processingTime": cdc.TRIGGER_INTERVAL}
+    run = cdc.upsert_batch(tables[USERS.name], f"{root}/rejects", list(ALL_TABLES), tables)
+    q = cdc.start_upsert(source, tables[USERS.name], f"{root}/rejects", f"{root}/_checkpoint", trigger, batch_fn=run)
+    cdc.run_until_caught_up(q, once)
+    return tables
+
+
+def cdc_stream_all_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Visible rows of all four lake tables after streaming the change log into them."""
+    source = stream_change_log(spark, table_path(folder, "change_log"), *ALL_TABLES)
+    tables = stream_all_tables(spark, source, run_dir(spark, "cdc_stream_all_tables"))
+    parts = [t.read(spark).select(F.lit(name).alias("source_table"), "id", "op", "ts_ms", "lsn", *PARTITION_COLUMNS,
+                                  F.array(*[F.col(c).cast("string") for c in t.spec.columns]).alias("row_values"))
+             for name, t in tables.items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _file_report(spark: SparkSession, tables: dict[str, LakeTable]) -> DataFrame:
+    parts = [t.files(spark).where(F.col("rows") > 0).select(F.lit(name).alias("source_table"), "*")
+             for name, t in tables.items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def lake_partition_file_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Visible rows, files and bytes of every partition of the four lake tables."""
+    return _file_report(spark, backfill(spark, folder, run_dir(spark, "lake_partition_file_report")))
+
+
+def compact_tables(spark: SparkSession, tables: dict[str, LakeTable]) -> DataFrame:
+    """Merge the small files of ``tables``; rows and file counts per partition, before and after."""
+    keys = ["source_table", *PARTITION_COLUMNS]
+    before = _file_report(spark, tables).select(*keys, F.col("files").alias("files_before")).checkpoint()
+    for t in tables.values():
+        t.compact(spark)
+    after = _file_report(spark, tables).select(*keys, "rows", F.col("files").alias("files_after"))
+    return after.join(before, keys).select(*keys, "rows", "files_before", "files_after")
+
+
+def users_table_new_column(spark: SparkSession, folder: str, field: str = "apelido") -> DataFrame:
+    """Carry a text field that the source added later into the existing users table.
+
+    Changes without the field build the table with its declared columns.  The
+    changes that carry it are then merged under a schema with one more column:
+    only the partitions they touch are rewritten, and older files read as null.
+    """
+    root = run_dir(spark, "users_table_new_column")
+    image = F.from_json("value_text", f"payload struct<after struct<{field} variant>>")[
+        "payload"]["after"][field]
+    text = F.when(F.col("value_text").contains(field) & (F.schema_of_variant(image) == "STRING"),
+                  F.try_variant_get(image, "$", "string"))
+    rows = env.lake_columns(user_changes(spark, folder).withColumn(field, text), USERS, extra=(field,))
+    users_table(root).apply(spark, rows.where(F.col(field).isNull()), "declared")
+    wider = replace(USERS, row=T.StructType([*USERS.row.fields, T.StructField(field, T.StringType())]))
+    table = LakeTable(f"{root}/usuarios", wider)
+    table.apply(spark, rows.where(F.col(field).isNotNull()), "wider")
+    publish(spark, table, name=f"usuarios_{field}")
+    return table.read(spark).select("id", "nome", field, "ts_ms", "lsn")

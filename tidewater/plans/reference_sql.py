@@ -183,6 +183,43 @@ BODIES = {
         UNION ALL SELECT id, ts_ms, lsn, 'email', p_email, email FROM p WHERE n > 1 AND email IS DISTINCT FROM p_email""",
 }
 
+BODIES["rejects_by_reason_day"] = """SELECT topic, reason, CAST(ts AS DATE) AS delivery_date, count(*) AS rejects,
+        any_value(delivered) AS delivered
+    FROM (SELECT *, count(*) OVER (PARTITION BY topic, CAST(ts AS DATE)) AS delivered FROM dec WHERE v IS NOT NULL)
+    WHERE reason IS NOT NULL GROUP BY ALL"""
+BODIES["address_history_by_user"] = """, a AS (
+      SELECT id, ts_ms, lsn, any_value(op) AS op, any_value(j) AS j FROM valid WHERE topic = 'lojadb.usuario.endereco'
+      GROUP BY id, ts_ms, lsn),
+    n AS (SELECT *, lead(ts_ms) OVER (PARTITION BY id ORDER BY ts_ms, lsn) AS to_ts_ms FROM a)
+    SELECT j->>'$.payload.after.usuario_id' AS usuario_id, id AS endereco_id, ts_ms AS from_ts_ms, lsn, to_ts_ms,
+           j->>'$.payload.after.rua_logradouro' AS rua_logradouro,
+           CAST(j->>'$.payload.after.numero' AS INTEGER) AS numero, j->>'$.payload.after.cidade' AS cidade,
+           j->>'$.payload.after.estado' AS estado, j->>'$.payload.after.pais' AS pais
+    FROM n WHERE op <> 'd' AND (j->>'$.payload.after.usuario_id') IS NOT NULL"""
+BODIES["purchase_facts"] = """, p AS (
+      SELECT *, min(ts_ms) OVER (PARTITION BY id) AS first_ts_ms FROM valid WHERE topic = 'lojadb.compras.compras'
+      QUALIFY row_number() OVER (PARTITION BY id ORDER BY ts_ms DESC, lsn DESC) = 1),
+    f AS (SELECT id, j->>'$.payload.after.usuario_id' AS usuario_id, first_ts_ms,
+                 j->>'$.payload.after.metodo_pagamento' AS metodo_pagamento,
+                 j->>'$.payload.after.status_pagamento' AS status_pagamento,
+                 trim(j->>'$.payload.after.valor') AS valor FROM p WHERE op <> 'd'),
+    b AS (SELECT f.id, arg_max(CASE WHEN u.op <> 'd' THEN {'n': u.nome, 'e': u.email} END, (u.ts_ms, u.lsn)) AS w
+          FROM f JOIN (SELECT DISTINCT id, ts_ms, lsn, op, nome, email FROM users) u
+            ON u.id = f.usuario_id AND u.ts_ms <= f.first_ts_ms
+          WHERE NOT EXISTS (SELECT 1 FROM users x WHERE x.id = u.id AND x.ts_ms <= f.first_ts_ms
+                            AND (x.ts_ms, x.lsn) > (u.ts_ms, u.lsn))
+          GROUP BY f.id)
+    SELECT f.id, usuario_id, metodo_pagamento, status_pagamento,
+           CASE WHEN regexp_full_match(valor, '-?[0-9]+(\\.[0-9]{1,2})?') THEN TRY_CAST(valor AS DECIMAL(18,2)) END AS amount,
+           first_ts_ms, w.n AS buyer_nome, w.e AS buyer_email
+    FROM f LEFT JOIN b ON b.id = f.id"""
+BODIES["users_table_new_column"] = """, w AS (
+      SELECT * FROM valid WHERE topic = 'lojadb.usuario.usuario'
+      QUALIFY row_number() OVER (PARTITION BY id ORDER BY ts_ms DESC, lsn DESC) = 1)
+    SELECT id, j->>'$.payload.after.nome' AS nome,
+           CASE WHEN json_type(j, '$.payload.after.apelido') = 'VARCHAR' THEN j->>'$.payload.after.apelido' END AS apelido,
+           ts_ms, lsn FROM w WHERE op <> 'd'"""
+
 # Lake-table jobs whose visible rows equal the current users.
 for _name in ("cdc_stream_upsert", "upsert_global_event", "stream_resume", "stream_crash_replay"):
     BODIES[_name] = f"SELECT {LAKE_COLS} FROM winners WHERE op <> 'd'"

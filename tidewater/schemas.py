@@ -124,6 +124,9 @@ FOREIGN_KEYS = (
     (PAYMENTS, "compra_id", PURCHASES),
 )
 
+# Stands for topics without a declared table: only the envelope and the key are known.
+ANY_TABLE = TableSpec("", "", _row(("id", S)))
+
 # Publications group tables into feeds.
 PUBLICATIONS = {
     "usuario_publication": ("usuario.usuario", "usuario.endereco"),
@@ -136,8 +139,10 @@ def envelope_schema(spec: TableSpec) -> T.StructType:
 
     The wrapper's ``schema`` member is left out: it only repeats the shape of
     the payload.  The bare-payload members sit at the top level beside
-    ``payload`` so one parse serves both forms.  ``_corrupt`` receives the text
-    of records that are broken or hold a field of the wrong JSON type.
+    ``payload`` so one parse serves both forms.  The value is parsed as the
+    member ``value`` of an object put around it, which makes trailing text an
+    error.  ``_corrupt`` receives the text of records that are broken or hold a
+    field of the wrong JSON type.
     """
     payload = T.StructType([
         T.StructField("before", spec.row),
@@ -147,5 +152,5 @@ def envelope_schema(spec: TableSpec) -> T.StructType:
         T.StructField("ts_ms", T.LongType()),
         T.StructField("transaction", TRANSACTION_SCHEMA),
     ])
-    return T.StructType([T.StructField("payload", payload)] + list(payload.fields)
-                        + [T.StructField("_corrupt", T.StringType())])
+    value = T.StructType([T.StructField("payload", payload)] + list(payload.fields))
+    return T.StructType([T.StructField("value", value), T.StructField("_corrupt", T.StringType())])
