@@ -14,7 +14,6 @@ buckets and normalises the vector.
 
 from __future__ import annotations
 
-import json
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -25,6 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
+from tidewater.operators.lake import path_exists
+
 # Generation settings: at most 1024 new tokens, greedy, top-p 0.5, no stop sequences, no penalties.
 GENERATION = {"max_tokens": 1024, "temperature": 0.0, "top_p": 0.5, "stop": None,
               "presence_penalty": 0.0, "frequency_penalty": 0.0}
@@ -78,28 +79,30 @@ def embed(df: DataFrame, text_col: str, model, out: str = "embedding") -> DataFr
 
 
 def store_index(spark: SparkSession, chunks: DataFrame, model, path: str) -> DataFrame:
-    """Embed chunks once and store them with the model's name; reuse the stored copy if it matches."""
-    meta_path = f"{path}/_model.json"
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(meta_path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(p):
-        stream = fs.open(p)
-        try:
-            meta = json.loads(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
-        finally:
-            stream.close()
-        if meta.get("model") == model.name:
-            return spark.read.parquet(f"{path}/chunks")
-    embed(chunks, "text", model).write.mode("overwrite").parquet(f"{path}/chunks")
-    out = fs.create(p, True)
-    try:
-        out.write(bytearray(json.dumps({"model": model.name, "dim": getattr(model, "dim", None)}).encode()))
-    finally:
-        out.close()
+    """Embed chunks once and store them at ``path``; a complete stored copy is reused.
+
+    The caller's ``path`` must stand for the chunks' content and the model.
+    """
+    if not path_exists(spark, f"{path}/chunks/_SUCCESS"):
+        embed(chunks, "text", model).write.mode("overwrite").parquet(f"{path}/chunks")
     return spark.read.parquet(f"{path}/chunks")
 
 
+def refresh_index(spark: SparkSession, chunks: DataFrame, model, earlier: DataFrame, path: str) -> DataFrame:
+    """Store an index of ``chunks`` at ``path``, taking vectors from ``earlier`` where it holds the same text.
+
+    Each text that ``earlier`` lacks goes to the model once.  ``earlier`` must
+    come from the same model; it stays readable.  ``reused`` tells which
+    vectors were taken over.
+    """
+    if not path_exists(spark, f"{path}/refreshed/_SUCCESS"):
+        held = earlier.select("text", "embedding").dropDuplicates(["text"])
+        new = embed(chunks.select("text").distinct().join(held, "text", "left_anti"), "text", model)
+        vectors = held.withColumn("reused", F.lit(True)).unionByName(new.withColumn("reused", F.lit(False)))
+        chunks.join(vectors, "text").write.mode("overwrite").parquet(f"{path}/refreshed")
+    return spark.read.parquet(f"{path}/refreshed")
+
+
 def assemble(hits: DataFrame, chunks: DataFrame, questions: DataFrame, key: str = "chunk_key",
              template: str = PROMPT_TEMPLATE) -> DataFrame:
     """One prompt per question: its hits' texts in rank order, a blank line apart.
@@ -142,18 +145,18 @@ class ExtractiveModel:
 
 
 def generate(prompts: DataFrame, model, store: str, concurrency: int = 4, key: str = "question_id") -> DataFrame:
-    """Answer each prompt once: rows already in ``store`` are not sent to the model again.
+    """Answer each prompt once: prompts already in ``store`` are not sent to the model again.
 
     Answers are appended to the Parquet table at ``store``; a retried task
-    only rewrites its own output, and a rerun skips the keys already stored.
+    only rewrites its own output.  A key whose prompt changed is answered anew.
     """
     spark = prompts.sparkSession
     schema = f"{key} bigint, prompt string, answer string, model string"
-    try:
-        done = spark.read.schema(schema).parquet(store)
-        todo = prompts.join(done.select(key), key, "left_anti")
-    except Exception:
-        todo = prompts
+    # Retrieval runs once, though the prompts are used twice.
+    prompts = prompts.select(key, "prompt").checkpoint()
+    todo = prompts
+    if path_exists(spark, store):
+        todo = prompts.join(spark.read.schema(schema).parquet(store), [key, "prompt"], "left_anti")
     name = model.name
 
     def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -163,4 +166,4 @@ def generate(prompts: DataFrame, model, store: str, concurrency: int = 4, key: s
 
     (todo.select(key, "prompt").repartition(concurrency, key)
      .mapInPandas(call, schema).write.mode("append").parquet(store))
-    return spark.read.schema(schema).parquet(store)
+    return spark.read.schema(schema).parquet(store).join(prompts, [key, "prompt"], "left_semi")
