@@ -5,17 +5,16 @@ import numpy as np
 from tidewater.operators import rag
 
 
-class Refusing:
+def refusing(allowed):
     """An embedder that fails on any text it should not be asked for."""
+    class Refusing:  # local, so that it travels to the workers by value
+        name = "refusing"
 
-    name = "refusing"
+        def encode(self, texts):
+            assert set(texts) <= allowed
+            return np.array([[len(t), 1.0] for t in texts]).reshape(-1, 2)
 
-    def __init__(self, allowed):
-        self.allowed = allowed
-
-    def encode(self, texts):
-        assert set(texts) <= self.allowed
-        return np.array([[len(t), 1.0] for t in texts]).reshape(-1, 2)
+    return Refusing()
 
 
 def _chunks(spark, texts):
@@ -23,12 +22,12 @@ def _chunks(spark, texts):
 
 
 def test_refresh_embeds_only_new_texts(spark, scratch):
-    old = rag.store_index(spark, _chunks(spark, ["a", "bb", "gone"]), Refusing({"a", "bb", "gone"}), f"{scratch}/old")
+    old = rag.store_index(spark, _chunks(spark, ["a", "bb", "gone"]), refusing({"a", "bb", "gone"}), f"{scratch}/old")
     today = _chunks(spark, ["bb", "new", "a", "new"])
-    got = rag.refresh_index(spark, today, Refusing({"new"}), old, f"{scratch}/new").orderBy("chunk_no").collect()
+    got = rag.refresh_index(spark, today, refusing({"new"}), old, f"{scratch}/new").orderBy("chunk_no").collect()
     assert [(r["text"], r["reused"], r["embedding"][0]) for r in got] == [
         ("bb", True, 2.0), ("new", False, 3.0), ("a", True, 1.0), ("new", False, 3.0)]
-    assert rag.refresh_index(spark, today, Refusing(set()), old, f"{scratch}/new").count() == 4
+    assert rag.refresh_index(spark, today, refusing(set()), old, f"{scratch}/new").count() == 4
 
 
 def test_an_edited_prompt_is_answered_anew(spark, scratch):
