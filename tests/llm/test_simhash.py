@@ -88,3 +88,10 @@ def test_empty_table_and_odd_rows(documents):
         [("7", "7"), ("7", "7"), ("None", "None")]
     assert one_per_group(odd).count() == 2
     assert fingerprint(b"", 4) == 0
+
+
+def test_texts_that_share_an_id_are_told_apart(documents):
+    docs = documents((3, "one text of its own"), (3, "quite another set of words here"), (4, "one text of its own"),
+                     (None, "one text of its own"))
+    assert sorted((r["doc_id"], r["text"]) for r in one_per_group(docs).collect()) == \
+        [(3, "one text of its own"), (3, "quite another set of words here")]

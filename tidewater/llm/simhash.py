@@ -32,7 +32,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.common import DOCUMENT_COLUMNS, stored
+from tidewater.llm.common import DOCUMENT_COLUMNS, stored, text_key
 from tidewater.llm.components import connected_components
 from tidewater.sources.tables import read_table
 
@@ -62,11 +62,11 @@ def fingerprint(text: bytes, width: int) -> int:
 
 
 def fingerprints(docs: DataFrame, width: int = 4) -> DataFrame:
-    """``doc_id, fingerprint`` (as a signed number) of every row; a null text counts as empty."""
+    """``doc_id, text_key, fingerprint`` (as a signed number) of every row; a null text counts as empty."""
     @F.pandas_udf("long")
     def of(texts: pd.Series) -> pd.Series:
         return pd.Series([_signed(fingerprint(x or b"", width)) for x in texts], dtype="int64")
-    return docs.select("doc_id", of(F.col("text").cast("binary")).alias("fingerprint"))
+    return docs.select("doc_id", text_key().alias("text_key"), of(F.col("text").cast("binary")).alias("fingerprint"))
 
 
 def _distances(pivots: list[int]) -> Column:
@@ -149,6 +149,17 @@ def link_fingerprints(unique: DataFrame, max_distance: int = 4) -> DataFrame:
             .mapInArrow(_sweep(max_distance), "a long, b long"))
 
 
+def _grouped(docs: DataFrame, width: int, max_distance: int) -> DataFrame:
+    """``doc_id, text_key, fingerprint, root, component_id`` of every row; a group's rows share ``root``."""
+    marked = stored(fingerprints(docs, width), "fingerprints")
+    unique = stored(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "unique-fingerprints")
+    roots = connected_components(link_fingerprints(unique.select("fingerprint"), max_distance))
+    rooted = (unique.join(roots, F.col("fingerprint") == F.col("node"), "left")
+              .select("fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root")))
+    least = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    return marked.join(rooted.join(least, "root").select("fingerprint", "root", "component_id"), "fingerprint")
+
+
 def group_documents(docs: DataFrame, width: int = 4, max_distance: int = 4) -> DataFrame:
     """``doc_id, fingerprint, component_id`` of every row; the component's id is its smallest document id.
 
@@ -157,14 +168,8 @@ def group_documents(docs: DataFrame, width: int = 4, max_distance: int = 4) -> D
     document id counts only where a component has no other.  An empty table
     gives no rows.
     """
-    marked = stored(fingerprints(docs, width), "fingerprints")
-    unique = stored(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "unique-fingerprints")
-    roots = connected_components(link_fingerprints(unique.select("fingerprint"), max_distance))
-    rooted = (unique.join(roots, F.col("fingerprint") == F.col("node"), "left")
-              .select("fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root")))
-    least = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return (marked.join(rooted.join(least, "root").select("fingerprint", "component_id"), "fingerprint")
-            .select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"))
+    return _grouped(docs, width, max_distance).select(
+        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -172,9 +177,16 @@ def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     return group_documents(read_table(spark, folder, "documents"))
 
 
-def one_per_group(docs: DataFrame) -> DataFrame:
-    """One document of each group of near-duplicates, the one with the smallest id; returns the columns of ``documents``."""
-    kept = (group_documents(docs).groupBy("component_id").agg(F.lit(1).alias("one"))
-            .select(F.col("component_id").alias("kept_id")))
-    return (docs.select(*DOCUMENT_COLUMNS).join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
-            .dropDuplicates(["doc_id"]))
+def one_per_group(docs: DataFrame, width: int = 4, max_distance: int = 4) -> DataFrame:
+    """One document of each group of near-duplicates, the one with the smallest id; returns the columns of ``documents``.
+
+    Different texts that share an id are told apart, and a document without an
+    id is kept only where its group has no other.
+    """
+    identity = ["no_id", "id", "text_key"]
+    marks = [F.col("doc_id").isNull().alias("no_id"), F.coalesce("doc_id", F.lit(0)).alias("id")]
+    kept = (_grouped(docs, width, max_distance).select("root", *marks, "text_key")
+            .groupBy("root").agg(F.min(F.struct(*identity)).alias("first")).select("first.*"))
+    # Both steps deal texts by the same columns, so they are shuffled once.
+    return (docs.select(*DOCUMENT_COLUMNS, *marks, text_key().alias("text_key"))
+            .join(kept, identity, "left_semi").dropDuplicates(identity).select(*DOCUMENT_COLUMNS))
