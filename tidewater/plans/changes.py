@@ -39,9 +39,9 @@ def all_changes(spark: SparkSession, folder: str, images: bool = False) -> DataF
     return env.valid_changes(read_change_log(spark, folder, *ALL_TABLES), ALL_TABLES, images)
 
 
-def user_rows(changes: DataFrame) -> DataFrame:
-    """Lake-shaped user rows (row fields, op, ts_ms, lsn, ts_unix, year, month, day)."""
-    return env.lake_columns(changes, USERS)
+def user_rows(changes: DataFrame, extra: tuple = ()) -> DataFrame:
+    """Lake-shaped user rows (row fields, op, ts_ms, lsn, ts_unix, year, month, day, then ``extra``)."""
+    return env.lake_columns(changes, USERS, extra)
 
 
 def _after_fields(spec: TableSpec = USERS) -> list:

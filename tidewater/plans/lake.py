@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidewater.functions import epoch_seconds, ms_date
 from tidewater.operators import capture, exports
 from tidewater.operators import envelope as env
 from tidewater.operators.lake import PARTITION_COLUMNS, LakeTable
@@ -24,7 +25,7 @@ from tidewater.plans.capture import write_rejects
 from tidewater.plans.changes import console_rows, user_changes, user_rows
 from tidewater.schemas import ALL_TABLES, EXPORT_NAMES, USERS
 from tidewater.session import run_dir, shared_dir, use_utc
-from tidewater.sources.tables import read_change_log, read_table, stream_change_log, table_path
+from tidewater.sources.tables import read_change_log, read_table, stream_change_log, table_names, table_path
 from tidewater.streaming import cdc
 
 # First day of the second batch of the partitioned-write job (UTC).
@@ -117,22 +118,11 @@ def snapshot_bootstrap_then_tail(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _as_lake_rows(changes: DataFrame) -> DataFrame:
-    from tidewater.functions import epoch_seconds, ms_date
     d = ms_date(F.col("ts_ms"))
     return changes.select("*", epoch_seconds(F.col("ts_ms")).alias("ts_unix"), F.year(d).alias("year"),
                           F.month(d).alias("month"), F.dayofmonth(d).alias("day"))
 
 
-def _record_day_batches(spark: SparkSession, folder: str, root: str) -> tuple[DataFrame, list]:
-    """Decoded user rows staged with the UTC day of their record, and the days in order."""
-    rows = user_changes(spark, folder).withColumn("_batch", F.to_date(F.col("timestamp")))
-    staged_path = f"{root}/_decoded"
-    env.lake_columns(rows, USERS, extra=("_batch",)).write.mode("overwrite").partitionBy("_batch").parquet(staged_path)
-    staged = spark.read.parquet(staged_path)
-    # One entry per delivery day: bounded by the calendar.
-    return staged, sorted(r[0] for r in staged.select("_batch").distinct().collect())
-
-
 def replay_day_batches(spark: SparkSession, folder: str, table: LakeTable, root: str,
                        one_by_one: bool = False) -> LakeTable:
     """Apply the user changes to ``table`` as one batch per delivery day, in day order.
@@ -140,13 +130,19 @@ def replay_day_batches(spark: SparkSession, folder: str, table: LakeTable, root:
     By default the day batches are merged in one pass in which a change of a
     later day outranks every earlier one (see ``LakeTable.apply``); this gives
     the same table as ``one_by_one`` with one shuffle instead of one merge per day.
+    Records that do not reach the table are stored in ``root/rejects``.
     """
-    staged, days = _record_day_batches(spark, folder, root)
+    use_utc(spark)
+    decoded = env.decode_changes(read_change_log(spark, folder, USERS), [USERS])
+    cdc.rejected_changes(decoded, {USERS.name: table}).write.parquet(f"{root}/rejects")
+    rows = user_rows(user_changes(spark, folder), extra=(F.to_date("timestamp").alias("_batch"),))
     if not one_by_one:
-        table.apply(spark, staged, "days", arrival="_batch")
+        table.apply(spark, rows, "days", arrival="_batch")
         return table
-    for d in days:
-        table.apply(spark, staged.where(F.col("_batch") == F.lit(d)), d.strftime("%Y%m%d"))
+    rows = rows.persist()
+    # One entry per delivery day: bounded by the calendar.
+    for d in sorted(r[0] for r in rows.select("_batch").distinct().collect()):
+        table.apply(spark, rows.where(F.col("_batch") == F.lit(d)), d.strftime("%Y%m%d"))
     return table
 
 
@@ -248,10 +244,10 @@ GROUP BY u.id, u.nome, u.year, u.month, u.day
 
 
 def lake_sql(spark: SparkSession, folder: str, sql: str = DEFAULT_LAKE_SQL) -> DataFrame:
-    """Register the lake table and every table of ``folder`` as views, then run ``sql``."""
+    """Register the lake table and every table of ``folder`` as views under their names, then run ``sql``."""
     table = build_users_table(spark, folder, run_dir(spark, "lake_sql"))
     table.read(spark).createOrReplaceTempView("lake_usuarios")
-    for name in ("change_log", "usuario", "usuario_prev", "endereco", "compras", "pagamento"):
+    for name in table_names(spark, folder):
         read_table(spark, folder, name).createOrReplaceTempView(name)
     return spark.sql(sql)
 

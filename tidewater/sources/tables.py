@@ -21,6 +21,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def table_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the tables in ``folder``, in any store that Spark reads."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(table_path(folder, "*"))
+    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    return sorted(status.getPath().getName().removesuffix(".parquet") for status in found)
+
+
 def read_change_log(spark: SparkSession, folder: str, *specs: TableSpec, name: str = "change_log") -> DataFrame:
     """The broker records; with specs, only their topics (the filter reaches the scan)."""
     df = spark.read.schema(RECORD_SCHEMA).parquet(table_path(folder, name))

@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -27,6 +27,17 @@ from tidewater.schemas import TableSpec
 TRIGGER_INTERVAL = "2 seconds"
 
 
+def rejected_changes(decoded: DataFrame, tables: dict[str, LakeTable]) -> DataFrame:
+    """Decoded records that do not reach ``tables`` (by source table name), with the reason."""
+    reason = F.col("reason")
+    for name, table in tables.items():
+        if table.deletes == "ignore":
+            reason = F.coalesce(reason, F.when((F.col("op") == "d") & (F.col("source_table") == name),
+                                               F.lit("delete_not_applied")))
+    return (decoded.where(F.col("value").isNotNull()).withColumn("reason", reason).where(F.col("reason").isNotNull())
+            .select("topic", "partition", "offset", "timestamp", "reason", "value_text"))
+
+
 def upsert_batch(table: LakeTable, rejects_path: str, specs: list[TableSpec] | None = None,
                  tables: dict | None = None) -> Callable[[DataFrame, int], None]:
     """The ``foreachBatch`` function: decode, store rejects, merge into the lake table(s).
@@ -41,14 +52,7 @@ def upsert_batch(table: LakeTable, rejects_path: str, specs: list[TableSpec] | N
         spark.conf.set("spark.sql.session.timeZone", "UTC")
         decoded = env.decode_changes(batch, specs).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            bad = decoded.where(F.col("value").isNotNull() & F.col("reason").isNotNull())
-            for name, t in tables.items():
-                if t.deletes == "ignore":
-                    bad = bad.unionByName(decoded.where(
-                        F.col("reason").isNull() & (F.col("op") == "d") & (F.col("source_table") == name))
-                        .withColumn("reason", F.lit("delete_not_applied")))
-            (bad.select("topic", "partition", "offset", "timestamp", "reason", "value_text")
-             .write.mode("overwrite").parquet(f"{rejects_path}/batch_id={batch_id}"))
+            rejected_changes(decoded, tables).write.mode("overwrite").parquet(f"{rejects_path}/batch_id={batch_id}")
             good = decoded.where(F.col("value").isNotNull() & F.col("reason").isNull())
             for s in specs:
                 rows = env.lake_columns(good.where(F.col("source_table") == s.name), s)
@@ -112,7 +116,3 @@ def console_tail(decoded: DataFrame, checkpoint: str, continuous: bool = False)
          .option("checkpointLocation", checkpoint))
     w = w.trigger(continuous="1 second") if continuous else w.trigger(processingTime=TRIGGER_INTERVAL)
     return w.start()
-
-
-def stream_session_utc(spark: SparkSession) -> None:
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
