@@ -56,6 +56,24 @@ def test_copies_of_a_document_are_not_boilerplate(documents):
     assert clean_documents(docs).where("doc_id is null").count() == 1
 
 
+def test_documents_that_are_mostly_boilerplate_are_rejected_but_one(documents):
+    for host in range(6):
+        shared = prose(5000 + host, 10)
+        docs = documents(*[(i, "\n".join(shared + prose(100 * host + i, 2)), "en", f"h{host}") for i in range(40)])
+        found = judge_documents(docs).collect()
+        assert not any(r["base_failed"] for r in found)
+        assert sum(r["kept"] for r in found) == 1 and sum(len(r["removed_lines"] or []) == 10 for r in found) == 39
+
+
+def test_a_text_copied_with_small_changes_does_not_vanish(documents):
+    def changed(text, i):
+        return [line + f" v{i}" if k == i % len(text) else line for k, line in enumerate(text)]
+    footer = prose(1, 1)
+    texts = {100 * a + i: "\n".join(changed(prose(70 + a, 8), i) + footer) for a in range(3) for i in range(40)}
+    kept = {r["doc_id"] for r in judge_documents(documents(*texts.items())).where("kept").collect()}
+    assert {i // 100 for i in kept} == {0, 1, 2}
+
+
 def test_empty_table_and_extra_columns(documents):
     assert judge_documents(documents((1, "x")).where("false")).count() == 0
     odd = documents((1, "\n".join(prose(1)))).selectExpr("*", "1 as row", "2 as line", "3 as host", "4 as kept")

@@ -6,10 +6,10 @@ documents that hold the line.  Lines above the limit are boilerplate and are
 removed, and a document left with too small a share of its text is rejected.
 
 Copies of one document are not boilerplate, or a much-copied text would vanish
-before deduplication could keep one copy of it.  Each document therefore
-carries a marker, the smallest hash among its lines.  Copies share markers and
-unrelated documents do not, so the rule counts markers, and leaves a line alone
-if its documents have few markers for their number.
+before deduplication could keep one copy of it.  Equal texts therefore count as
+one document.  Copies with small changes are different texts and make their
+common lines boilerplate; so that such a text does not vanish either, one of the
+documents that would be rejected for the same lines is spared and stays whole.
 
 Everything is DataFrame expressions.  The text is read once; what follows works
 on a stored table of line hashes, and counts are combined before each shuffle,
@@ -27,7 +27,7 @@ from tidewater.sources.tables import read_table
 BLANKS = " \t\n\v\f\r"
 SYMBOLS = "#*$%&|<>"
 MAX_DOCUMENTS = 10
-MIN_MARKER_SHARE = 0.25
+MIN_DOCUMENT_SHARE = 0.25
 MIN_KEPT_SHARE = 0.5
 
 # A window's position takes the low bits of a sort key and part of its hash the rest.
@@ -83,7 +83,7 @@ def _line_key(line: Column) -> Column:
 
 
 def line_features(docs: DataFrame) -> DataFrame:
-    """One row per document: its counts, host, marker and distinct lines (hash and length each)."""
+    """One row per document: its counts, host and distinct lines (hash and length each)."""
     text = F.coalesce(F.col("text"), F.lit(""))
     with_words = F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(BLANKS)) != "")
     lines = let(with_words, lambda lines: F.struct(
@@ -94,16 +94,27 @@ def line_features(docs: DataFrame) -> DataFrame:
                         _word_counts(text).alias("counts"), lines.alias("found"),
                         F.length(F.regexp_replace(text, f"[^{SYMBOLS}]+", "")).cast("long").alias("n_symbols"))
             .select(F.monotonically_increasing_id().alias("row"), "doc_id", "host", "text_key", "counts.*", "n_symbols",
-                    "found.*", F.array_min("found.lines.line").alias("marker")))
+                    "found.*"))
 
 
 def boilerplate_lines(features: DataFrame, max_documents: int = MAX_DOCUMENTS) -> DataFrame:
-    """``host, line`` of the lines that more than ``max_documents`` different documents of a host hold."""
-    return (features.select("host", "marker", F.explode("lines.line").alias("line"))
-            .groupBy("host", "line", "marker").agg(F.count(F.lit(1)).alias("rows"))
+    """``host, line, documents`` of the lines that more than ``max_documents`` different texts of a host hold."""
+    return (features.select("host", "text_key", F.explode("lines.line").alias("line"))
+            .groupBy("host", "line", "text_key").agg(F.count(F.lit(1)).alias("rows"))
             .groupBy("host", "line").agg(F.count(F.lit(1)).alias("documents"), F.sum("rows").alias("rows"))
-            .where((F.col("documents") > max_documents) & (F.col("documents") >= MIN_MARKER_SHARE * F.col("rows")))
-            .select("host", "line"))
+            .where((F.col("documents") > max_documents) & (F.col("documents") >= MIN_DOCUMENT_SHARE * F.col("rows")))
+            .select("host", "line", "documents"))
+
+
+def _without_spared(removed: DataFrame) -> DataFrame:
+    """``removed`` without one text of those that are ``depleted`` for the same lines, and without its copies.
+
+    Texts belong together by the rarest line they lose: a text's own lines are
+    rarer than the menus it shares with others.
+    """
+    spared = (removed.where("depleted").groupBy("host", "rarest").agg(F.min("text_key").alias("text_key"))
+              .select("host", "text_key").distinct())
+    return removed.join(spared, ["host", "text_key"], "left_anti")
 
 
 def judge_documents(docs: DataFrame, max_documents: int = MAX_DOCUMENTS,
@@ -113,15 +124,21 @@ def judge_documents(docs: DataFrame, max_documents: int = MAX_DOCUMENTS,
     Returns ``doc_id, text_key, n_words, word_chars, n_symbols, n_dup_lines,
     n_repeat_words, base_failed, removed_chars, removed_lines, kept``.  A null
     text counts as empty and fails; a null source is a host of its own; a
-    repeated row is judged like its twin.  An empty table gives no rows.
+    repeated row is judged like its twin.  Of the texts that are depleted for the
+    same lines one is kept whole.  An empty table gives no rows.
     """
     features = stored(line_features(docs.select("doc_id", "text", "source")), "line-features")
-    removed = (features.select("row", "host", F.explode("lines").alias("l")).select("row", "host", "l.*")
-               .join(boilerplate_lines(features, max_documents), ["host", "line"])
-               .groupBy("row").agg(F.sum("chars").alias("removed_chars"), F.collect_list("line").alias("removed_lines")))
     own = F.aggregate("lines.chars", F.lit(0).cast("long"), lambda total, x: total + x)
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     lost = F.coalesce("removed_chars", F.lit(0))
+    removed = (features.select("row", "host", "text_key", own.alias("own"), failed.alias("failed"), F.explode("lines").alias("l"))
+               .select("row", "host", "text_key", "own", "failed", "l.*")
+               .join(boilerplate_lines(features, max_documents), ["host", "line"])
+               .groupBy("row", "host", "text_key", "own", "failed")
+               .agg(F.sum("chars").alias("removed_chars"), F.collect_list("line").alias("removed_lines"),
+                    F.min(F.struct("documents", "line")).alias("rarest"))
+               .withColumn("depleted", ~F.col("failed") & (F.col("own") - F.col("removed_chars") < min_kept_share * F.col("own"))))
+    removed = _without_spared(stored(removed, "shared-lines")).select("row", "removed_chars", "removed_lines")
     return (features.join(removed, "row", "left")
             .select("doc_id", "text_key", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                     failed.alias("base_failed"), lost.cast("long").alias("removed_chars"), "removed_lines",
