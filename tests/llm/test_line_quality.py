@@ -74,6 +74,13 @@ def test_a_text_copied_with_small_changes_does_not_vanish(documents):
     assert {i // 100 for i in kept} == {0, 1, 2}
 
 
+def test_a_footer_goes_though_one_of_its_documents_is_copied_often(documents):
+    text = lambda i: "\n".join(prose(i) + ["all about our newsletter"])
+    docs = documents(*[(i, text(i)) for i in range(100)], *[(100 + i, text(0)) for i in range(1000)])
+    clean = clean_documents(docs)
+    assert clean.count() == 1100 and clean.where("text like '%newsletter%'").count() == 0
+
+
 def test_empty_table_and_extra_columns(documents):
     assert judge_documents(documents((1, "x")).where("false")).count() == 0
     odd = documents((1, "\n".join(prose(1)))).selectExpr("*", "1 as row", "2 as line", "3 as host", "4 as kept")

@@ -27,7 +27,6 @@ from tidewater.sources.tables import read_table
 BLANKS = " \t\n\v\f\r"
 SYMBOLS = "#*$%&|<>"
 MAX_DOCUMENTS = 10
-MIN_DOCUMENT_SHARE = 0.25
 MIN_KEPT_SHARE = 0.5
 
 # A window's position takes the low bits of a sort key and part of its hash the rest.
@@ -100,10 +99,8 @@ def line_features(docs: DataFrame) -> DataFrame:
 def boilerplate_lines(features: DataFrame, max_documents: int = MAX_DOCUMENTS) -> DataFrame:
     """``host, line, documents`` of the lines that more than ``max_documents`` different texts of a host hold."""
     return (features.select("host", "text_key", F.explode("lines.line").alias("line"))
-            .groupBy("host", "line", "text_key").agg(F.count(F.lit(1)).alias("rows"))
-            .groupBy("host", "line").agg(F.count(F.lit(1)).alias("documents"), F.sum("rows").alias("rows"))
-            .where((F.col("documents") > max_documents) & (F.col("documents") >= MIN_DOCUMENT_SHARE * F.col("rows")))
-            .select("host", "line", "documents"))
+            .distinct().groupBy("host", "line").agg(F.count(F.lit(1)).alias("documents"))
+            .where(F.col("documents") > max_documents))
 
 
 def _without_spared(removed: DataFrame) -> DataFrame:
