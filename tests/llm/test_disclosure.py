@@ -63,3 +63,14 @@ def test_words_that_give_a_value_away(documents):
     assert "Zebulon" not in clean[103] and "zed@" not in clean[103] and "<EMAIL>" in clean[103]
     assert clean[204] == copied.replace("quill@example.org", "<EMAIL>") and clean[5] == rows[5][1]
     assert find_disclosures(docs.where("false")).count() == 0
+
+
+def test_revealing_words_go_from_the_whole_document(documents):
+    rng = random.Random(2)
+    filler = lambda n: " ".join(rng.choice(["river", "stone", "cloud", "grass"]) + str(rng.randrange(5)) for _ in range(n))
+    rows = [(i, filler(30)) for i in range(60)]
+    rows += [(100 + i, f"Notes of Zebulon\n{filler(40)} Zebulon writes from zed@example.org about {filler(40)}\nZEBULON.") for i in range(20)]
+    rows += [(200, f"Zebulon\n{filler(40)} zed@example.org")]
+    clean = {r["doc_id"]: r["text"] for r in sanitised_documents(documents(*rows)).collect()}
+    assert not [i for i, text in clean.items() if "zeb" in text.lower() or "zed@" in text]
+    assert clean[5] == rows[5][1] and clean[200].endswith("<EMAIL>")

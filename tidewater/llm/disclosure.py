@@ -5,11 +5,13 @@ A word that keeps appearing next to one such value can identify its owner even
 after the value is gone.  How much it tells is measured over the corpus: the
 pointwise mutual information of word and value, as a share of the value's own
 information content.  At 1 the word never appears without the value.  Words
-above one threshold are generalised to their kind, above a second removed.
+above one threshold are generalised to their kind, above a second removed,
+wherever they stand in a document that holds the value.
 
 A word counts only if it stands near the value in several different passages,
 so copies of one document prove nothing.  The corpus statistics are grouped
-counts; no text is shuffled to find spans.
+counts.  Texts that hold a value are stored with it, to be searched again for
+the words that turn out to reveal it.
 """
 
 from __future__ import annotations
@@ -109,6 +111,21 @@ def _search(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=["n_email", "n_ip", "n_card", "n_phone", "base", "base_sha256", "mentions"])
 
 
+def _occurrences(texts: pd.Series, bases: pd.Series, general: pd.Series, gone: pd.Series) -> pd.Series:
+    """The spans of all words in ``general`` and then ``gone``, outside the values that ``bases`` lists."""
+    out = []
+    for text, base, *terms in zip(texts, bases, general, gone):
+        inside = bytearray(len(text))
+        for _, a, b in (s.split(":") for s in base.split(",")):
+            inside[int(a):int(b)] = b"\1" * (int(b) - int(a))
+        kind_of = {t: kind for kind, words in zip(("term", "removed"), terms) for t in words}
+        found = [(kind, *m.span()) for m in TERM.finditer(text)
+                 if (kind := kind_of.get(m[0].lower())) and not any(inside[m.start():m.end()])]
+        spans = [f"{k}:{a}:{b}" for k, a, b in sorted(found, key=lambda x: (x[0] == "removed", x[1]))]
+        out.append(",".join(spans) or None)
+    return pd.Series(out, dtype=object)
+
+
 def revealing_words(docs: DataFrame, near: DataFrame) -> DataFrame:
     """``value, term, disclosure`` of the words that tell enough about a value to be generalised or removed.
 
@@ -137,19 +154,21 @@ def find_disclosures(docs: DataFrame) -> DataFrame:
     empty table gives no rows.
     """
     docs = docs.select("doc_id", "text")
-    found = stored(docs.select("doc_id", text_key().alias("text_key"), F.pandas_udf(_search, FOUND)("text").alias("f"))
-                   .select(F.monotonically_increasing_id().alias("row"), "doc_id", "text_key", "f.*"), "personal-data")
+    found = stored(docs.select("doc_id", "text", text_key().alias("text_key"), F.pandas_udf(_search, FOUND)("text").alias("f"))
+                   .select(F.monotonically_increasing_id().alias("row"), "doc_id", "text_key", "f.*",
+                           F.when(F.col("f.base") != "", F.col("text")).alias("text")), "personal-data")
     near = (found.select("row", F.explode("mentions").alias("m")).select("row", "m.value", "m.passage", F.explode("m.words").alias("w"))
             .select("row", "value", "passage", "w.*"))
-    extra = (near.join(revealing_words(docs, near), ["value", "term"])
-             .groupBy("row", "start", "end").agg(F.max("disclosure").alias("disclosure"))
-             .withColumn("kind", F.when(F.col("disclosure") >= REMOVE, "removed").otherwise("term"))
-             .groupBy("row").agg(F.array_sort(F.collect_list(F.struct(
-                 (F.col("kind") == "removed").alias("last"), "start", F.concat_ws(":", "kind", "start", "end").alias("span"))))
-                 .alias("extra")))
-    return (found.join(extra, "row", "left")
+    holders = found.select("row", F.explode(F.array_distinct("mentions.value")).alias("value"))
+    telling = (holders.join(revealing_words(docs, near), "value")
+               .groupBy("row", "term").agg(F.max("disclosure").alias("disclosure"))
+               .groupBy("row").agg(F.collect_list(F.when(F.col("disclosure") < REMOVE, F.col("term"))).alias("general"),
+                                   F.collect_list(F.when(F.col("disclosure") >= REMOVE, F.col("term"))).alias("gone")))
+    extra = (found.where("base <> ''").select("row", "text", "base").join(telling, "row")
+             .select("row", F.pandas_udf(_occurrences, "string")("text", "base", "general", "gone").alias("extra")))
+    return (found.drop("text").join(extra, "row", "left")
             .select("doc_id", "n_email", "n_ip", "n_card", "n_phone", "base_sha256",
-                    F.concat_ws(",", F.when(F.col("base") != "", F.col("base")), "extra.span").alias("spans"), "text_key"))
+                    F.concat_ws(",", F.when(F.col("base") != "", F.col("base")), "extra").alias("spans"), "text_key"))
 
 
 def document_disclosures(spark: SparkSession, folder: str) -> DataFrame:
