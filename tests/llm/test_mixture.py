@@ -2,7 +2,7 @@
 
 from collections import Counter
 
-from tidewater.llm.mixture import mix, mixed_documents, share_budget
+from tidewater.llm.mixture import TARGETS, mix, mixed_documents, share_budget
 
 COLUMNS = "domain string, lang string, source string, held long"
 
@@ -22,6 +22,13 @@ def test_siblings_take_a_shortage_before_other_branches(spark):
     assert shares(spark, few, 2.0, equal, epochs=3)[("a", "en", "x")] == 30
 
 
+def test_sources_have_target_weights_and_pass_on_a_shortage(spark):
+    rows = [("article", "en", "src0", 9000), ("article", "en", "src8", 1000), ("article", "en", "new", 10)]
+    # Three parts to one, whatever the sources hold; what the smallest lacks goes to both siblings.
+    assert shares(spark, rows, 2010 / 10010, TARGETS) == {
+        ("article", "en", "src0"): 1500, ("article", "en", "src8"): 500, ("article", "en", "new"): 10}
+
+
 def test_documents_fill_their_budgets(documents):
     rows = [(i, "x" * 400, "en", "s0" if i % 3 else "s1") for i in range(600)] + [(1000 + i, "y" * 2000, "de", "s2") for i in range(9)]
     rows += [(2000, None, None, None), (None, "z" * 40, "en", "s1")]

@@ -23,10 +23,12 @@ from tidewater.llm.common import DOCUMENT_COLUMNS, stored
 from tidewater.sources.tables import read_table
 
 LEVELS = ["domain", "lang", "source"]
-# Target weights of the nodes of a level; a level without an entry keeps the corpus' own proportions.
+# Target weights of the nodes of a level, relative to their siblings.  A value that is not listed gets the
+# smallest listed weight, so a source counts as one part however much text it has, unless it is given more.
 TARGETS = {
     "domain": {"article": 0.9, "note": 0.1},
     "lang": {"en": 0.55, "de": 0.16, "fr": 0.16, "es": 0.13},
+    "source": {"src0": 3.0, "src1": 2.0, "src2": 2.0, "src3": 1.0},
 }
 MAX_EPOCHS = 3
 SEED = 17
