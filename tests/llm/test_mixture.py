@@ -2,7 +2,8 @@
 
 from collections import Counter
 
-from tidewater.llm.mixture import TARGETS, mix, mixed_documents, share_budget
+from tidewater.llm.byte_bpe import Encoder, read_ranks, vocabulary_path
+from tidewater.llm.mixture import TARGETS, leaves, mix, mixed_documents, share_budget
 
 COLUMNS = "domain string, lang string, source string, held long"
 
@@ -29,13 +30,23 @@ def test_sources_have_target_weights_and_pass_on_a_shortage(spark):
         ("article", "en", "src0"): 1500, ("article", "en", "src8"): 500, ("article", "en", "new"): 10}
 
 
+def test_budgets_count_tokens(documents):
+    count = Encoder(read_ranks(vocabulary_path())).count
+    texts = ["The weather will be fine tomorrow.", "Morgen wird das Wetter überall schön.", "", None]
+    assert {r["doc_id"]: r["tokens"] for r in leaves(documents(*enumerate(texts))).collect()} == {
+        i: count(t or "") for i, t in enumerate(texts)}
+
+
 def test_documents_fill_their_budgets(documents):
     rows = [(i, "x" * 400, "en", "s0" if i % 3 else "s1") for i in range(600)] + [(1000 + i, "y" * 2000, "de", "s2") for i in range(9)]
     rows += [(2000, None, None, None), (None, "z" * 40, "en", "s1")]
     docs = documents(*rows).selectExpr("*", "1 as epochs", "2 as copies", "3 as domain")
     half = mix(docs, share=0.5)
     drawn = half.selectExpr("sum(tokens * copies)").first()[0]
-    assert abs(drawn - 0.5 * (600 * 100 + 9 * 500 + 10)) <= 700
+    count = Encoder(read_ranks(vocabulary_path())).count
+    x, y, z = count("x" * 400), count("y" * 2000), count("z" * 40)
+    # Each leaf may go over its budget by a part of one document.
+    assert abs(drawn - 0.5 * (600 * x + 9 * y + z)) <= 2 * x + y
     assert {r["doc_id"]: r["copies"] for r in half.collect()} == {r["doc_id"]: r["copies"] for r in mix(docs, share=0.5).collect()}
     assert {r["doc_id"] for r in mix(docs, share=0.5, seed=1).collect()} != {r["doc_id"] for r in half.collect()}
     copies = {r["doc_id"]: r["copies"] for r in mix(docs).collect()}

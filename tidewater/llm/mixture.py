@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidewater.llm.byte_bpe import token_counter
 from tidewater.llm.common import DOCUMENT_COLUMNS, stored
 from tidewater.sources.tables import read_table
 
@@ -41,9 +42,8 @@ def _leaf() -> list[Column]:
 
 
 def leaves(docs: DataFrame) -> DataFrame:
-    """``doc_id``, the leaf it belongs to, and its tokens (estimated at four bytes each)."""
-    tokens = F.ceil(F.octet_length(F.coalesce("text", F.lit(""))) / 4).cast("long")
-    return docs.select("doc_id", *_leaf(), tokens.alias("tokens"))
+    """``doc_id``, the leaf it belongs to, and its number of tokens."""
+    return docs.select("doc_id", *_leaf(), token_counter(docs.sparkSession)("text").alias("tokens"))
 
 
 def _weight(level: str, targets: dict[str, dict[str, float]]) -> Column:
