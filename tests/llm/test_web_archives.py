@@ -3,6 +3,7 @@
 import base64
 import gzip
 import hashlib
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -61,3 +62,16 @@ def test_a_warc_record_inside_a_payload_is_no_record():
     block = b"WARC/1.0\r\n\r\nx"
     content = b"WARC/1.0\r\nContent-Length: %d\r\n\r\n%b\r\n\r\n" % (len(block), block)
     assert [b for _, b in parse_warc(content)] == [block]
+
+
+def test_any_url_and_archives_of_bounded_size(spark, scratch):
+    urls = [b"ftp://a/x", b"//a/b", b"a.example/x", b"", b"filedesc:x", b"WARC/1.0", "ü ü".encode()]
+    records = [record(u, b"2001", page(b"%d" % (i % 3) * 1000)) for i, u in enumerate(urls)]
+    df = spark.createDataFrame([("one", archive(V1, *records))], "path string, content binary")
+    index = convert_archives(df, scratch + "/warc", F.col("url"), archive_bytes=2000).collect()
+    assert sorted((r["url"].encode(), r["payload_digest"]) for r in index) == sorted(
+        (u, sha(b"%d" % (i % 3) * 1000)) for i, u in enumerate(urls))
+    assert all(r["intact"] and "200 OK" in r["head"] for r in index)
+    assert sorted(r["record_type"] for r in index) == ["response"] * 3 + ["revisit"] * 4
+    files = [gzip.decompress(f.read_bytes()) for f in Path(scratch, "warc").glob("part-*")]
+    assert len(files) > 1 and max(map(len, files)) < len(b"".join(files))

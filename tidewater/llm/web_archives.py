@@ -25,6 +25,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.llm.common import stored
+
 FIELDS = {"1": ["URL", "IP-address", "Archive-date", "Content-type", "Archive-length"],
           "2": ["URL", "IP-address", "Archive-date", "Content-type", "Result-code", "Checksum", "Location", "Offset",
                 "Filename", "Archive-length"]}
@@ -33,6 +35,7 @@ RECORD = ("record_id string, url string, ip string, date string, media_type stri
 ENTRY = ("record_id string, record_type string, url string, date string, refers_to_id string, head string, "
          "payload_bytes long, payload_digest string, intact boolean")
 BATCH_BYTES = 8 << 20
+ARCHIVE_BYTES = 64 << 20
 HEADER_END = re.compile(rb"\r?\n\r?\n")
 
 
@@ -60,14 +63,15 @@ def parse_arc(content: bytes) -> Iterator[tuple[int, dict[str, str], bytes]]:
         end = len(content) if end < 0 else end
         line, start = content[at:end].decode("utf-8", "replace").rstrip("\r"), end + 1
         # Only the URL may hold blanks, and the version block always has the fields of version 1.
-        fields = FIELDS["1"] if line.startswith("filedesc:") else names
+        first = at == 0 and line.startswith("filedesc:")
+        fields = FIELDS["1"] if first else names
         values = line.rsplit(" ", len(fields) - 1)
         if len(values) != len(fields) or not re.fullmatch(r"[0-9]{1,18}", values[-1]):
             at = start
             continue
         length = int(values[-1])
         body = content[start:start + length]
-        if line.startswith("filedesc:"):
+        if first:
             names = FIELDS.get(body[:1].decode("ascii", "replace"), FIELDS["1"])
         else:
             yield at, dict(zip(fields, values)), body
@@ -111,7 +115,7 @@ def read_arc(archives: DataFrame) -> DataFrame:
         def rows():
             for path, content in _archives(batches):
                 for offset, fields, block in parse_arc(content):
-                    http = fields["URL"].lower().startswith("http") and block[:5] == b"HTTP/"
+                    http = block[:5] == b"HTTP/"                      # whatever its URL looks like
                     split = HEADER_END.search(block) if http else None
                     cut = split.end() if split else len(block) if http else 0
                     payload = block[cut:]
@@ -123,21 +127,20 @@ def read_arc(archives: DataFrame) -> DataFrame:
     return archives.select("path", "content").mapInArrow(records, RECORD)
 
 
-def with_revisits(records: DataFrame, preferred: Column, min_bytes: int = 0) -> DataFrame:
-    """Adds ``refers_to_id``: of records with equal payloads, the one with the greatest ``preferred`` stays a response.
+def revisits(records: DataFrame, preferred: Column, min_bytes: int = 0) -> DataFrame:
+    """``record_id, refers_to_id`` of the records that repeat another one's payload.
 
-    Payloads of fewer than ``min_bytes`` bytes are never revisits.
+    Of records with equal payloads, the one with the greatest ``preferred`` is
+    referred to.  Payloads of fewer than ``min_bytes`` bytes are never revisits.
     """
-    kept = (records.where(F.col("payload_bytes") >= min_bytes).groupBy("payload_digest")
-            .agg(F.max(F.struct(preferred.alias("by"), "record_id")).alias("kept"), F.count(F.lit(1)).alias("n"))
-            .where("n > 1").select("payload_digest", F.col("kept.record_id").alias("kept_id")))
-    return (records.join(kept, "payload_digest", "left")
-            .withColumn("refers_to_id", F.when((F.col("kept_id") != F.col("record_id")) & (F.col("payload_bytes") >= min_bytes),
-                                               F.col("kept_id"))).drop("kept_id"))
+    known = records.where(F.col("payload_bytes") >= min_bytes).select("record_id", "payload_digest", preferred.alias("by"))
+    kept = (known.groupBy("payload_digest").agg(F.max(F.struct("by", "record_id")).alias("kept"), F.count(F.lit(1)).alias("n"))
+            .where("n > 1").select("payload_digest", F.col("kept.record_id").alias("refers_to_id")))
+    return known.join(kept, "payload_digest").where("record_id <> refers_to_id").select("record_id", "refers_to_id")
 
 
-def write_warc(records: DataFrame, path: str) -> None:
-    """Writes records as gzipped WARC 1.0 archives below ``path``."""
+def write_warc(records: DataFrame, path: str, most: int = 0) -> None:
+    """Writes records as gzipped WARC 1.0 archives below ``path``, with ``most`` records in each (0: any number)."""
     revisit = F.col("refers_to_id").isNotNull()
     head = F.encode("head", "ISO-8859-1")
     block = F.when(revisit, head).otherwise(F.col("content"))
@@ -157,7 +160,7 @@ def write_warc(records: DataFrame, path: str) -> None:
     ]
     header = F.concat(F.concat_ws("\r\n", *lines), F.lit("\r\n\r\n"))
     (records.select(F.concat(header.cast("binary"), block).cast("string").alias("value"))
-     .write.option("lineSep", "\r\n\r\n").option("compression", "gzip").text(path))
+     .write.option("maxRecordsPerFile", most).option("lineSep", "\r\n\r\n").option("compression", "gzip").text(path))
 
 
 def parse_warc(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
@@ -198,12 +201,20 @@ def read_warc(archives: DataFrame) -> DataFrame:
     return archives.select("path", "content").mapInArrow(entries, ENTRY)
 
 
-def convert_archives(archives: DataFrame, path: str, preferred: Column, min_bytes: int = 0) -> DataFrame:
+def convert_archives(archives: DataFrame, path: str, preferred: Column, min_bytes: int = 0,
+                     archive_bytes: int = ARCHIVE_BYTES) -> DataFrame:
     """Converts ARC archives to WARC archives below ``path`` and returns the index read back from them.
 
-    Damaged lines are skipped and a record cut short keeps what is there.  An
-    empty table of archives gives an empty index.
+    A WARC archive holds at most as many records as make up ``archive_bytes``
+    on average.  Damaged lines are skipped and a record cut short keeps what is
+    there.  An empty table of archives gives an empty index.
     """
     spark: SparkSession = archives.sparkSession
-    write_warc(with_revisits(read_arc(archives), preferred, min_bytes), path)
+    records = read_arc(archives)
+    known = stored(records.select("record_id", "payload_bytes", "payload_digest", preferred.alias("by"),
+                                  F.octet_length("content").alias("size")), "archive-records")
+    count, size = known.agg(F.count(F.lit(1)), F.sum("size")).first()
+    # Contents meet by record id, so equal payloads are spread over all archives.
+    linked = records.join(revisits(known, F.col("by"), min_bytes), "record_id", "left")
+    write_warc(linked, path, max(1, archive_bytes * count // max(size or 0, 1)))
     return read_warc(spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path))
