@@ -9,7 +9,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tidewater.llm.byte_bpe import (PATTERN, Encoder, PerfectHash, decode_ids, encode_texts, encoding_digests, read_ranks,
-                                    token_counter, vocabulary_path)
+                                    vocabulary_path)
+from tidewater.llm.token_rollup import token_counter
 
 RANKS = read_ranks(vocabulary_path())
 ENCODER = Encoder(RANKS)
@@ -30,7 +31,6 @@ def test_same_ids_as_the_tokenizer_library(text):
     ids = ENCODER.encode(text)
     assert ids == KNOWN.encode_ordinary(text)
     assert ENCODER.decode(ids) == text.encode()
-    assert ENCODER.count(text) == len(ids)
 
 
 @pytest.mark.parametrize("text", ["a" * 3000, " " * 500 + "x", "\n\n \t x", "don't WE'LL 've", "ééê" * 300, "<|endoftext|>",

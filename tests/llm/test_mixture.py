@@ -31,10 +31,11 @@ def test_sources_have_target_weights_and_pass_on_a_shortage(spark):
 
 
 def test_budgets_count_tokens(documents):
-    count = Encoder(read_ranks(vocabulary_path())).count
-    texts = ["The weather will be fine tomorrow.", "Morgen wird das Wetter überall schön.", "", None]
+    encode = Encoder(read_ranks(vocabulary_path())).encode
+    texts = ["The weather will be fine tomorrow.", "Morgen wird das Wetter überall schön.", "", None, "<|endoftext|> it's\u00a0\n\n  42",
+             "ab" * 3000, "日本語 😀\tx"]
     assert {r["doc_id"]: r["tokens"] for r in leaves(documents(*enumerate(texts))).collect()} == {
-        i: count(t or "") for i, t in enumerate(texts)}
+        i: len(encode(t or "")) for i, t in enumerate(texts)}
 
 
 def test_documents_fill_their_budgets(documents):
@@ -43,8 +44,8 @@ def test_documents_fill_their_budgets(documents):
     docs = documents(*rows).selectExpr("*", "1 as epochs", "2 as copies", "3 as domain")
     half = mix(docs, share=0.5)
     drawn = half.selectExpr("sum(tokens * copies)").first()[0]
-    count = Encoder(read_ranks(vocabulary_path())).count
-    x, y, z = count("x" * 400), count("y" * 2000), count("z" * 40)
+    encode = Encoder(read_ranks(vocabulary_path())).encode
+    x, y, z = len(encode("x" * 400)), len(encode("y" * 2000)), len(encode("z" * 40))
     # Each leaf may go over its budget by a part of one document.
     assert abs(drawn - 0.5 * (600 * x + 9 * y + z)) <= 2 * x + y
     assert {r["doc_id"]: r["copies"] for r in half.collect()} == {r["doc_id"]: r["copies"] for r in mix(docs, share=0.5).collect()}

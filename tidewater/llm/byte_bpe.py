@@ -156,9 +156,6 @@ class Encoder(dict):
     def encode(self, text: str) -> list[int]:
         return list(chain.from_iterable(map(self.__getitem__, self.words(text))))
 
-    def count(self, text: str) -> int:
-        return sum(map(len, map(self.__getitem__, self.words(text))))
-
     def decode(self, ids: Iterable[int]) -> bytes:
         return b"".join(map(self.bytes_of.__getitem__, ids))
 
@@ -183,18 +180,6 @@ def vocabulary_path(name: str = VOCABULARY, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def token_counter(spark: SparkSession, path: str | None = None):
-    """A column function from text to its number of tokens; a null text has none."""
-    name, ranks = _shared(spark, path or vocabulary_path())
-
-    @F.pandas_udf("long")
-    def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = _encoder(name, ranks)
-        for texts in batches:
-            yield pd.Series([encoder.count(text or "") for text in texts], dtype="int64")
-    return count
-
-
 def encode_texts(docs: DataFrame, path: str | None = None) -> DataFrame:
     """Each document's text as token ids: ``doc_id, ids``.  A null text has no ids."""
     name, ranks = _shared(docs.sparkSession, path or vocabulary_path())

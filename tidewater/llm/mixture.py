@@ -19,8 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidewater.llm.byte_bpe import token_counter
 from tidewater.llm.common import DOCUMENT_COLUMNS, stored
+from tidewater.llm.token_rollup import token_counter
 from tidewater.sources.tables import read_table
 
 LEVELS = ["domain", "lang", "source"]

@@ -22,7 +22,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.byte_bpe import PATTERN, read_ranks, vocabulary_path
+from tidewater.llm.byte_bpe import PATTERN, VOCABULARY, read_ranks, vocabulary_path
 from tidewater.session import run_dir
 from tidewater.sources.tables import read_table
 
@@ -84,9 +84,9 @@ def read_totals(spark: SparkSession, folder: str) -> DataFrame:
 _encodings: dict[str, tiktoken.Encoding] = {}
 
 
-def count_tokens(docs: DataFrame, vocabulary: str, folder: str | None = None) -> DataFrame:
-    """Changes that insert or recount ``docs`` with a vocabulary file, whose name is the tokenizer version."""
-    ranks = docs.sparkSession.sparkContext.broadcast(
+def token_counter(spark: SparkSession, vocabulary: str = VOCABULARY, folder: str | None = None):
+    """A column function from text to its number of tokens by a vocabulary file; a null text has none."""
+    ranks = spark.sparkContext.broadcast(
         [(base64.b64encode(token).decode(), rank) for token, rank in read_ranks(vocabulary_path(vocabulary, folder)).items()])
 
     @F.pandas_udf("long")
@@ -98,6 +98,12 @@ def count_tokens(docs: DataFrame, vocabulary: str, folder: str | None = None) ->
         encode = _encodings[vocabulary].encode_ordinary
         for texts in batches:
             yield pd.Series([len(encode(text or "")) for text in texts], dtype="int64")
+    return count
+
+
+def count_tokens(docs: DataFrame, vocabulary: str, folder: str | None = None) -> DataFrame:
+    """Changes that insert or recount ``docs`` with a vocabulary file, whose name is the tokenizer version."""
+    count = token_counter(docs.sparkSession, vocabulary, folder)
     return docs.select("doc_id", "source", "lang", F.lit(vocabulary.rsplit(".", 1)[0]).alias("version"), count("text").alias("n_tokens"))
 
 
