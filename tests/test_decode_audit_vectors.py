@@ -193,3 +193,19 @@ def test_every_question_finds_its_nearest_chunks(spark, data_dir, coalesce):
     assert found["exact"] == want
     assert all(len(hits) == 4 for hits in found["approximate"].values())
     assert sum(len(set(want[q]) & set(found["approximate"][q])) for q in want) >= 0.9 * 4 * len(want)
+
+
+def test_mistyped_text_in_bare_payloads_and_before_images(spark):
+    # Made-up change values whose text fields hold numbers, lists or escaped quotes.
+    good = {"before": None, "after": ROW, "source": {"lsn": 5, "ts_ms": 1}, "op": "u", "ts_ms": 10}
+    cases = [
+        (_wrapped(dict(good, before=dict(ROW, nome=[1]))), "type_mismatch"),
+        (_wrapped(dict(good, after=dict(ROW, id=7, nome='"id":"7"'))), "type_mismatch"),
+        (_wrapped(dict(good, after=dict(ROW, telefone="12.50", nome="true", email="{}"))), None),
+        (_wrapped(dict(good, after=dict(ROW, telefone="", nome="\\\"ü\n", email=None))), None),
+        (_wrapped(dict(good, after=dict(ROW, created_at="1"))), "type_mismatch"),
+    ]
+    got = env.decode_changes(_record(spark, [v for v, _ in cases]), [USERS]).orderBy("offset").collect()
+    assert [r["reason"] for r in got] == [reason for _, reason in cases]
+    assert tuple(got[2]["after_usuario"])[:6] == ("7", "true", "Lima", 30, "12.50", "{}")
+    assert got[3]["after_usuario"]["nome"] == "\\\"ü\n" and got[3]["after_usuario"]["email"] is None

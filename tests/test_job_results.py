@@ -102,3 +102,21 @@ def test_vector_audit_reports_each_problem(spark, scratch):
     found = {(r["chunk_key"], r["problem"]): (r["dims"], r["norm"]) for r in retrieval.vector_quality_audit(spark, scratch).collect()}
     assert found == {(2, "null"): (None, None), (3, "dimension"): (1, 1.0), (4, "not_finite"): (2, None), (5, "norm"): (2, 5.0),
                      (6, "dimension"): (3, 2.0), (6, "norm"): (3, 2.0)}
+
+
+def test_a_second_export_returns_only_its_own_users(spark, scratch):
+    write_export(spark, f"{scratch}/one", "usuario", ("1", "a", "30"), ("2", "b", " 31"), (None, "c", "1"))
+    write_export(spark, f"{scratch}/two", "usuario", ("2", "b", "31"), ("3", "d", "x"), ("4", "e", "1"), ("4", "f", "1"))
+    first, second = dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 2)
+    load = lambda name, now: {r["id"]: (r["idade"], r["created_at"], r["updated_at"]) for r in capture.insert_rows(
+        spark, f"{scratch}/{name}", now, "loads", "people").collect()}
+    assert load("one", first) == {"1": (30, first, first), "2": (31, first, first)}
+    assert load("two", second) == {"2": (31, first, first), "3": (None, second, second)}
+    assert load("one", second) == {"1": (30, first, first), "2": (31, first, first)}
+
+
+def test_unknown_fields_are_counted_in_readable_records_only(spark, scratch):
+    value = b'{"payload": {"op": "u", "ts_ms": %d, "after": {"id": "1", "apelido": "x"}}}'
+    write_log(spark, scratch, [], broken=(value % 5, value % 3, value % 1 + b" rest", b'{"op": "c", "ts_ms": 9, "before": {"x": 1}}'))
+    assert sorted(map(tuple, changes.unknown_fields_report(spark, scratch).collect())) == [
+        (USERS.topic, "apelido", 2, 3, 5), (USERS.topic, "x", 1, 9, 9)]

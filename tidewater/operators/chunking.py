@@ -1,18 +1,20 @@
-"""Recursive character chunking of page text.
-
-The splitter tries its separators in order.  It cuts the text before each
-occurrence of the first separator that occurs (the separator starts the next
-piece), packs consecutive short pieces into chunks of at most ``size`` code
-points, carries trailing pieces of up to ``overlap`` code points into the next
-chunk, and splits a piece of ``size`` or more again with the remaining
-separators (or keeps it whole when none remain).  Chunks are trimmed and empty
-ones dropped.  Chunking is sequential within a page and parallel across pages.
+"""Chunks of page text, as spans between cut positions.
+
+A page may be cut before every occurrence of the first separator that it holds.
+Cut positions less than ``size`` code points apart form a run.  A chunk reaches
+from one position of a run to the last one within ``size``, and the next chunk
+starts at the first position that repeats at most ``overlap`` code points and
+still leaves room for the piece that follows.  Both are binary searches.  Where
+two positions lie further apart, the text between them gets positions of its own
+from the separators left, or stays whole if it holds none.  Chunks are trimmed
+and empty ones dropped.  Pages are cut in parallel.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Sequence
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -27,46 +29,44 @@ CHUNK_OVERLAP = 100
 TRIM = " \t\r\n\f"
 
 
-def _pieces(text: str, sep: str) -> list[str]:
-    parts = re.split(f"({re.escape(sep)})", text)
-    out = [parts[0]] + ["".join(parts[i:i + 2]) for i in range(1, len(parts), 2)]
-    return [p for p in out if p]
-
-
-def _pack(pieces: list[str], size: int, overlap: int) -> list[str]:
-    chunks, current, total = [], [], 0
-    for p in pieces:
-        n = len(p)
-        if total + n > size and current:
-            chunks.append("".join(current))
-            while current and (total > overlap or total + n > size):
-                total -= len(current[0])
-                current.pop(0)
-        current.append(p)
-        total += n
-    if current:
-        chunks.append("".join(current))
-    return chunks
-
-
-def _split(text: str, separators: Sequence[str], size: int, overlap: int) -> list[str]:
-    sep, rest = separators[-1], ()
-    for i, s in enumerate(separators):
-        if s in text:
-            sep, rest = s, tuple(separators[i + 1:])
-            break
-    out, short = [], []
-    for p in _pieces(text, sep):
-        if len(p) < size:
-            short.append(p)
-            continue
-        if short:
-            out.extend(_pack(short, size, overlap))
-            short = []
-        out.extend(_split(p, rest, size, overlap) if rest else [p])
-    if short:
-        out.extend(_pack(short, size, overlap))
-    return out
+def _positions(text: str, start: int, end: int, separator: str) -> list[int]:
+    """Where ``text[start:end]`` may be cut, its ends included."""
+    found = [start]
+    at = text.find(separator, start, end)
+    while at >= 0:
+        if at > start:
+            found.append(at)
+        at = text.find(separator, at + len(separator), end)
+    return [*found, end]
+
+
+def _runs(text: str, start: int, end: int, separators: Sequence[str], size: int) -> Iterator[list[int]]:
+    """Runs of cut positions, in order; two positions ``size`` or more apart are a run of their own."""
+    level = next((i for i, s in enumerate(separators) if text.find(s, start, end) >= 0), None)
+    if level is None:
+        yield [start, end]
+        return
+    positions = _positions(text, start, end, separators[level])
+    first = 0
+    for i, (left, right) in enumerate(pairwise(positions)):
+        if right - left >= size:
+            if i > first:
+                yield positions[first:i + 1]
+            yield from _runs(text, left, right, separators[level + 1:], size)
+            first = i + 1
+    if first < len(positions) - 1:
+        yield positions[first:]
+
+
+def _spans(run: list[int], size: int, overlap: int) -> Iterator[tuple[int, int]]:
+    """Start and end of each chunk of a run."""
+    start, last = 0, len(run) - 1
+    while True:
+        end = max(start + 1, bisect_right(run, run[start] + size) - 1)
+        yield run[start], run[end]
+        if end == last:
+            return
+        start = bisect_left(run, max(run[end] - overlap, run[end + 1] - size))
 
 
 def split_text(text: str | None, size: int = CHUNK_SIZE, overlap: int = CHUNK_OVERLAP,
@@ -74,7 +74,8 @@ def split_text(text: str | None, size: int = CHUNK_SIZE, overlap: int = CHUNK_OV
     """Chunks of one text, in order."""
     if not text:
         return []
-    return [c for c in (x.strip(TRIM) for x in _split(text, tuple(separators), size, overlap)) if c]
+    spans = (span for run in _runs(text, 0, len(text), separators, size) for span in _spans(run, size, overlap))
+    return [chunk for chunk in (text[start:end].strip(TRIM) for start, end in spans) if chunk]
 
 
 def chunk_pages(pages: DataFrame, size: int = CHUNK_SIZE, overlap: int = CHUNK_OVERLAP,

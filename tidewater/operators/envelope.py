@@ -46,29 +46,43 @@ def _applies(spec: TableSpec) -> Column:
     return F.col("source_table").isNull() if spec is ANY_TABLE else F.col("topic") == spec.topic
 
 
-def _enclosed(text: Column) -> Column:
+def enclosed(text: Column) -> Column:
     """The value as a member of an object: trailing text then breaks the parse."""
     return F.concat(F.lit('{"value":'), text, F.lit("}"))
 
 
-def _mistyped(spec: TableSpec) -> Column:
-    """Whether a declared row-image field has another JSON type than declared.
+def _text(variant: str) -> Column:
+    """A text field of a parsed image (see :func:`envelope_schema`) as text."""
+    return F.try_variant_get(F.col(variant), "$", "string")
 
-    The typed parse turns a number in a text field into text, so the images are
-    read once more with their types kept.  Callers ask this only of records
-    that :func:`_suspicious` or the parse itself points out.
+
+def image(spec: TableSpec, path: str) -> Column:
+    """The row image at ``path`` of a parsed record, with the table's declared types."""
+    at = f"{_parsed(spec)}.value.{path}"
+    fields = [(_text(f"{at}.{f.name}") if isinstance(f.dataType, T.StringType) else F.col(f"{at}.{f.name}")).alias(f.name)
+              for f in spec.row.fields]
+    return F.when(F.col(at).isNotNull(), F.struct(*fields))
+
+
+def row_key(spec: TableSpec, path: str) -> Column:
+    """The key in the row image at ``path`` of a parsed record."""
+    return _text(f"{_parsed(spec)}.value.{path}.{spec.key}")
+
+
+def _mistyped_number(spec: TableSpec) -> Column:
+    """Whether a declared number of a row image has another JSON type, or does not fit.
+
+    The typed parse only tells that something in the record did not fit, so the
+    images are read once more.  Callers ask this only of such records.
     """
     def wrong(image: Column) -> Column:
-        checks = []
+        out = F.lit(False)
         for f in spec.row.fields:
-            kind = F.schema_of_variant(F.try_variant_get(image, f"$.{f.name}", "variant"))
-            if isinstance(f.dataType, T.StringType):
-                bad = ~kind.isin("STRING", "VOID")
-            else:
+            if not isinstance(f.dataType, T.StringType):
+                kind = F.schema_of_variant(F.try_variant_get(image, f"$.{f.name}", "variant"))
                 fits = F.try_variant_get(image, f"$.{f.name}", f.dataType.simpleString()).isNotNull()
-                bad = (kind != "VOID") & ~((kind == "BIGINT") & fits)
-            checks.append(F.coalesce(bad, F.lit(False)))
-        return reduce(lambda a, b: a | b, checks)
+                out = out | F.coalesce((kind != "VOID") & ~((kind == "BIGINT") & fits), F.lit(False))
+        return out
 
     images = "before variant, after variant"
     j = F.from_json("value_text", f"payload struct<{images}>, {images}")
@@ -76,19 +90,20 @@ def _mistyped(spec: TableSpec) -> Column:
         F.array(v["payload"]["before"], v["payload"]["after"], v["before"], v["after"]), wrong)), lambda x: x)
 
 
-def _suspicious(spec: TableSpec) -> Column:
-    """A declared text field's name followed by something else than text or null."""
-    names = "|".join(f.name for f in spec.row.fields if isinstance(f.dataType, T.StringType))
-    return F.col("value_text").rlike(rf'"(?:{names})"\s*:\s*[^"n\s]')
+def _mistyped_text(spec: TableSpec, path: str) -> Column:
+    """Whether a declared text field of a row image at ``path`` is something else than text or null."""
+    texts = [F.col(f"{_parsed(spec)}.value.{path}{side}.{f.name}") for side in ("before", "after")
+             for f in spec.row.fields if isinstance(f.dataType, T.StringType)]
+    return F.exists(F.array(*texts), lambda v: F.coalesce(~F.schema_of_variant(v).isin("STRING", "VOID"), F.lit(False)))
 
 
-def type_mismatch(specs: Sequence[TableSpec]) -> Column:
-    """Whether a parsed record holds a row-image field of the wrong JSON type."""
+def type_mismatch(specs: Sequence[TableSpec], path: str = "payload.") -> Column:
+    """Whether a parsed record holds a row-image field of the wrong JSON type; ``path`` is empty for bare payloads."""
     out = F.lit(False)
     for s in specs:
         if s is not ANY_TABLE:
-            doubtful = F.col(f"{_parsed(s)}._corrupt").isNotNull() | _suspicious(s)
-            out = F.when(_applies(s), F.when(doubtful, _mistyped(s)).otherwise(False)).otherwise(out)
+            number = F.when(F.col(f"{_parsed(s)}._corrupt").isNotNull(), _mistyped_number(s)).otherwise(False)
+            out = F.when(_applies(s), _mistyped_text(s, path) | number).otherwise(out)
     return out
 
 
@@ -107,7 +122,7 @@ def parse_records(records: DataFrame, specs: Sequence[TableSpec] = ALL_TABLES) -
         table = F.when(F.col("topic") == s.topic, F.lit(s.name)) if table is None \
             else table.when(F.col("topic") == s.topic, F.lit(s.name))
     df = records.withColumn("value_text", utf8_text(F.col("value"))).withColumn("source_table", table)
-    parsed = [F.when(_applies(s), F.from_json(_enclosed(F.col("value_text")), envelope_schema(s), PARSE_OPTIONS))
+    parsed = [F.when(_applies(s), F.from_json(enclosed(F.col("value_text")), envelope_schema(s), PARSE_OPTIONS))
               .alias(_parsed(s)) for s in specs]
     # A generator fences the parse: filters on decoded fields cannot be pushed
     # below it, so Catalyst never copies the JSON parse into a filter.
@@ -129,14 +144,15 @@ def decode_changes(records: DataFrame, specs: Sequence[TableSpec] = ALL_TABLES,
     specs = list(specs)
     df = parse_records(records, specs)
     op = _pick(specs, "payload.op")
-    key = F.when(op == "d", _pick(specs, "payload.before.id")).otherwise(_pick(specs, "payload.after.id"))
+    before_id = F.coalesce(*[row_key(s, "payload.before") for s in specs])
+    key = F.when(op == "d", before_id).otherwise(F.coalesce(*[row_key(s, "payload.after") for s in specs]))
     has_payload = reduce(lambda a, b: a | b,
                          [F.col(f"{_parsed(s)}.value.payload").isNotNull() for s in specs])
     corrupt = _pick(specs, "_corrupt")
     bare = (~has_payload) & _pick(specs, "op").isNotNull()
     # Broken text parses to all nulls; only those rows pay for a second look.
     not_json = (F.json_object_keys(F.col("value_text")).isNull()
-                | F.json_object_keys(_enclosed(F.col("value_text"))).isNull())
+                | F.json_object_keys(enclosed(F.col("value_text"))).isNull())
     no_object = ~has_payload & corrupt.isNotNull() & ~bare
     reason = (F.when(F.col("value").isNull(), F.lit(None))
               .when(no_object & not_json, F.lit("not_json"))
@@ -154,13 +170,13 @@ def decode_changes(records: DataFrame, specs: Sequence[TableSpec] = ALL_TABLES,
         _pick(specs, "payload.source.snapshot").alias("snapshot"),
         _pick(specs, "payload.source.schema").alias("source_schema"),
         _pick(specs, "payload.source.table").alias("source_name"),
-        F.when(op == "d", _pick(specs, "payload.before.id")).alias("before_id"),
+        F.when(op == "d", before_id).alias("before_id"),
         key.alias("id"),
         bare.alias("bare"),
         reason.alias("reason"),
     ]
     if images:
-        cols += [F.when(op != "d", F.col(f"{_parsed(s)}.value.payload.after")).alias(f"after_{s.table}")
+        cols += [F.when(op != "d", image(s, "payload.after")).alias(f"after_{s.table}")
                  for s in specs]
     return df.select(*cols)
 
@@ -168,8 +184,9 @@ def decode_changes(records: DataFrame, specs: Sequence[TableSpec] = ALL_TABLES,
 def valid_changes(records: DataFrame, specs: Sequence[TableSpec] = ALL_TABLES,
                   images: bool = True) -> DataFrame:
     """Only the valid change events (see :func:`decode_changes`)."""
-    return decode_changes(records, specs, images).where(
-        F.col("value").isNotNull() & F.col("reason").isNull())
+    valid = decode_changes(records, specs, images).where(F.col("value").isNotNull() & F.col("reason").isNull())
+    # Known by now; without this, the reason would be worked out again for every column list.
+    return valid.withColumn("reason", F.lit(None).cast("string"))
 
 
 def rejects(records: DataFrame, specs: Sequence[TableSpec] = (*ALL_TABLES, ANY_TABLE)) -> DataFrame:

@@ -85,7 +85,8 @@ def insert_rows(spark: SparkSession, folder: str, now: dt.datetime | None = None
     """Append accepted exported users to the catalog table, stamped with the load time.
 
     The clock is injectable (``now``).  Ids already in the table are not
-    appended again, so a rerun keeps one row per id.
+    appended again: they keep their first load time, and a rerun changes
+    nothing.  Returns the table's rows of the accepted ids.
     """
     ex = _users_export(spark, folder)
     write_rejects(spark, exports.rejected(ex), "insert_rows")
@@ -101,7 +102,7 @@ def insert_rows(spark: SparkSession, folder: str, now: dt.datetime | None = None
                     stamp.alias("created_at"), stamp.alias("updated_at")))
     fresh = rows.join(spark.table(name).select("id"), "id", "left_anti")
     fresh.write.insertInto(name)
-    return spark.table(name)
+    return spark.table(name).join(rows.select("id"), "id", "left_semi")
 
 
 def snapshot_then_changes(spark: SparkSession, folder: str) -> DataFrame:

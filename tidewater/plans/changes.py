@@ -96,10 +96,10 @@ def bare_payload_parse(spark: SparkSession, folder: str) -> DataFrame:
     p = env.parse_records(recs, [USERS])
     e = "_env_usuario_usuario.value"
     op = F.col(f"{e}.op")
-    key = F.when(op == "d", F.col(f"{e}.before.id")).otherwise(F.col(f"{e}.after.id"))
+    key = F.when(op == "d", env.row_key(USERS, "before")).otherwise(env.row_key(USERS, "after"))
     ok = (F.col("value").isNotNull() & F.col(f"{e}.payload").isNull() & op.isin("r", "c", "u", "d")
-          & ~env.type_mismatch([USERS]) & key.isNotNull())
-    after = [F.when(op != "d", F.col(f"{e}.after.{c}")).alias(c) for c in USERS.columns if c != "id"]
+          & ~env.type_mismatch([USERS], "") & key.isNotNull())
+    after = [F.when(op != "d", env.image(USERS, "after")[c]).alias(c) for c in USERS.columns if c != "id"]
     return p.where(ok).select("partition", "offset", key.alias("id"), *after,
                               op.alias("op"), F.col(f"{e}.ts_ms").alias("ts_ms"))
 
@@ -344,7 +344,8 @@ def unknown_fields_report(spark: SparkSession, folder: str) -> DataFrame:
         cond = F.col("topic") == s.topic
         arr = F.array(*[F.lit(c) for c in s.columns])
         declared = F.when(cond, arr) if declared is None else declared.when(cond, arr)
-    p = recs.select("topic", F.from_json(utf8_text(F.col("value")), loose).alias("j"))
+    parsed = F.from_json(env.enclosed(utf8_text(F.col("value"))), f"value {loose}")
+    p = recs.select("topic", parsed["value"].alias("j"))
     wrapped = F.col("j.payload").isNotNull()
     bare = F.col("j.payload").isNull() & F.col("j.op").isNotNull()
     before = F.when(wrapped, F.col("j.payload.before")).otherwise(F.col("j.before"))

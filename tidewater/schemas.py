@@ -142,11 +142,14 @@ def envelope_schema(spec: TableSpec) -> T.StructType:
     ``payload`` so one parse serves both forms.  The value is parsed as the
     member ``value`` of an object put around it, which makes trailing text an
     error.  ``_corrupt`` receives the text of records that are broken or hold a
-    field of the wrong JSON type.
+    number of the wrong JSON type.  Text fields of the row images are variants,
+    because a parse to text would hide that a number or a list stood there.
     """
+    row = T.StructType([T.StructField(f.name, T.VariantType() if isinstance(f.dataType, T.StringType) else f.dataType)
+                        for f in spec.row.fields])
     payload = T.StructType([
-        T.StructField("before", spec.row),
-        T.StructField("after", spec.row),
+        T.StructField("before", row),
+        T.StructField("after", row),
         T.StructField("source", SOURCE_SCHEMA),
         T.StructField("op", T.StringType()),
         T.StructField("ts_ms", T.LongType()),
