@@ -1,0 +1,68 @@
+"""Where each key of a day-partitioned table lies, as a table of its own.
+
+An upsert has to reach the day that holds a key's stored row.  Looking through
+the whole table for it would make every small batch read every key.  This table
+holds ``key, day`` in buckets by a hash of the key, so a batch reads only the
+buckets of its own keys.
+
+Each write adds a folder with the keys that moved, and the newest entry of a key
+counts.  After ``MERGE_AFTER`` folders the next write holds all keys again, and
+older folders are no longer read (a retention job may drop them).  A folder
+counts once it is complete.
+"""
+
+from __future__ import annotations
+
+import uuid
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tidewater.operators.merge import latest
+
+BUCKETS = 16
+MERGE_AFTER = 50
+
+
+@dataclass
+class KeyDays:
+    path: str
+    buckets: int = BUCKETS
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64("key"), F.lit(self.buckets)).cast("int")
+
+    def _folders(self, spark: SparkSession) -> list[str]:
+        """The complete folders since the last one that holds all keys, oldest first."""
+        pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/*/_SUCCESS")
+        found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
+        names = sorted(status.getPath().getParent().getName() for status in found)
+        whole = max((i for i, name in enumerate(names) if name.endswith("-all")), default=0)
+        return names[whole:]
+
+    def _read(self, spark: SparkSession, folders: list[str]) -> DataFrame:
+        return (spark.read.schema("key string, day int, written long, write string, bucket int").option("basePath", self.path)
+                .parquet(*[f"{self.path}/{name}" for name in folders]))
+
+    def exists(self, spark: SparkSession) -> bool:
+        return bool(self._folders(spark))
+
+    def record(self, spark: SparkSession, entries: DataFrame) -> None:
+        """Adds the day of each key in ``entries`` (``key, day``)."""
+        folders = self._folders(spark)
+        number = int(folders[-1].removeprefix("write=").split("-")[0]) + 1 if folders else 0
+        entries = entries.select(F.col("key").cast("string"), F.col("day").cast("int"), F.lit(number).cast("long").alias("written"))
+        whole = len(folders) >= MERGE_AFTER or not folders
+        if folders and whole:
+            entries = latest(self._read(spark, folders).drop("write", "bucket").unionByName(entries), ["key"], ["written"])
+        (entries.withColumn("bucket", self._bucket()).repartition("bucket").write.partitionBy("bucket")
+         .parquet(f"{self.path}/write={number:09d}-{uuid.uuid4().hex[:8]}-{'all' if whole else 'new'}"))
+
+    def days(self, spark: SparkSession, keys: DataFrame) -> DataFrame:
+        """``key, day`` of the known ones among ``keys`` (one column, ``key``), from their own buckets only."""
+        keys = keys.select(F.col("key").cast("string")).distinct()
+        # At most one entry per bucket.
+        touched = [r[0] for r in keys.select(self._bucket().alias("b")).distinct().collect()]
+        held = self._read(spark, self._folders(spark)).where(F.col("bucket").isin(touched)).join(keys, "key", "left_semi")
+        return latest(held, ["key"], ["written"]).select("key", "day")

@@ -25,7 +25,8 @@ from tidewater.plans.capture import write_rejects
 from tidewater.plans.changes import console_rows, user_changes, user_rows
 from tidewater.schemas import ALL_TABLES, EXPORT_NAMES, USERS
 from tidewater.session import run_dir, shared_dir, use_utc
-from tidewater.sources.tables import read_change_log, read_table, stream_change_log, table_names, table_path
+from tidewater.sources.tables import (FILES_PER_TRIGGER, read_change_log, read_table, stream_change_log, table_names,
+                                      table_path)
 from tidewater.streaming import cdc
 
 # First day of the second batch of the partitioned-write job (UTC).
@@ -40,7 +41,7 @@ def users_table(root: str, compat: bool = False) -> LakeTable:
 
 
 def stream_upsert(spark: SparkSession, source: str | DataFrame, root: str, compat: bool = False,
-                  once: bool = True, batch_fn=None, files_per_batch: int | None = None) -> LakeTable:
+                  once: bool = True, batch_fn=None, files_per_batch: int = FILES_PER_TRIGGER) -> LakeTable:
     """Run the upsert stream from ``source`` into ``root`` until the input is consumed.
 
     ``source`` is a folder of record files, or any stream with the broker's
@@ -97,8 +98,9 @@ def console_decode_tail(spark: SparkSession, folder: str) -> DataFrame:
     """Print every decoded user change in full on a two-second trigger; return the rows shown."""
     use_utc(spark)
     root = run_dir(spark, "console_decode_tail")
-    decoded = console_rows(env.valid_changes(stream_change_log(spark, table_path(folder, "change_log"), USERS),
-                                             [USERS]))
+    # A batch is printed through the driver, so it is one file at most.
+    records = stream_change_log(spark, table_path(folder, "change_log"), USERS, max_files_per_trigger=1)
+    decoded = console_rows(env.valid_changes(records, [USERS]))
     q = cdc.console_tail(decoded, f"{root}/_checkpoint")
     cdc.run_until_caught_up(q, False)
     return console_rows(user_changes(spark, folder))

@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from tidewater.schemas import RECORD_SCHEMA, TableSpec
 
+# Files of a backlog that one micro-batch reads: some gigabytes at usual file sizes.
+FILES_PER_TRIGGER = 64
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
@@ -37,17 +40,16 @@ def read_change_log(spark: SparkSession, folder: str, *specs: TableSpec, name: s
 
 
 def stream_change_log(spark: SparkSession, path: str, *specs: TableSpec,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
+                      max_files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """The broker records as a stream of Parquet files with the record schema.
 
     ``path`` is a folder that receives record files, or a single file.  Every
     file already there is read (the earliest position); files that vanish are
-    skipped instead of failing the query.
+    skipped instead of failing the query.  A backlog is read in batches of
+    ``max_files_per_trigger`` files.
     """
-    r = (spark.readStream.schema(RECORD_SCHEMA)
-         .option("ignoreMissingFiles", "true"))
-    if max_files_per_trigger:
-        r = r.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    r = (spark.readStream.schema(RECORD_SCHEMA).option("ignoreMissingFiles", "true")
+         .option("maxFilesPerTrigger", str(max_files_per_trigger)))
     fs_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     fs = fs_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if fs.exists(fs_path) and fs.getFileStatus(fs_path).isFile():
