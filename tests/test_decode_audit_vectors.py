@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tidewater.operators import audit, capture, exports
 from tidewater.operators import envelope as env
-from tidewater.operators.vectors import exact_search, ivf_search
+from tidewater.operators.vectors import Groups, coded_search, exact_search
 from tidewater.plans import retrieval
 from tidewater.schemas import USERS
 
@@ -153,7 +153,7 @@ def test_exact_search_matches_brute_force(spark):
         assert np.allclose([d for d, _ in ranked], [d for d, _ in hits])
 
 
-def test_ivf_recall(spark):
+def test_coded_search_recall(spark):
     rng = np.random.default_rng(5)
     centers = rng.normal(size=(10, 16)) * 4
     chunks = [(i, [float(x) for x in (centers[i % 10] + rng.normal(size=16))]) for i in range(2000)]
@@ -161,7 +161,7 @@ def test_ivf_recall(spark):
     cdf = spark.createDataFrame(chunks, "chunk_key bigint, embedding array<float>")
     qdf = spark.createDataFrame(qs, "question_id bigint, embedding array<float>")
     got = {}
-    for r in ivf_search(qdf, cdf, 4, lists=20, nprobe=4).collect():
+    for r in coded_search(qdf, cdf, 4).collect():
         got.setdefault(r["question_id"], set()).add(r["chunk_key"])
     want = _brute(qs, chunks, 4)
     recall = np.mean([len(got.get(q, set()) & {k for _, k in h}) / 4 for q, h in want.items()])
@@ -169,6 +169,19 @@ def test_ivf_recall(spark):
     assert all(len(got[q]) == 4 for q in want)
 
 
+def test_far_groups_are_ruled_out():
+    rng = np.random.default_rng(6)
+    centers = rng.normal(size=(30, 8)) * 50
+    vectors = np.concatenate([c + rng.normal(size=(40, 8)) for c in centers] + [np.repeat(centers[:1], 3, axis=0)])
+    questions = centers[:5] + rng.normal(size=(5, 8))
+    groups = Groups(vectors)
+    q, c, skipped = groups.near(questions, 4)
+    assert skipped > len(groups.sizes) / 2 and len(q) < 5 * len(vectors) / 10
+    for i, question in enumerate(questions):
+        nearest = np.argsort(((vectors - question) ** 2).sum(axis=1), kind="stable")[:4]
+        assert set(nearest) <= set(c[q == i])
+
+
 @pytest.mark.parametrize("coalesce", ["true", "false"])
 def test_every_question_finds_its_nearest_chunks(spark, data_dir, coalesce):
     """Exact search over whole tables, and the recall of approximate search, against plain numpy."""
