@@ -1,4 +1,4 @@
-"""The table of keys and days that upserts look their stored rows up in."""
+"""Keyed state in buckets, and the upserts that look their stored rows up in it."""
 
 import random
 from pathlib import Path
@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 from test_merge import CASES, lake_rows, records, table_view
 
-from tidewater.operators import key_days
-from tidewater.operators.key_days import KeyDays
+from tidewater.operators import keyed_log
+from tidewater.operators.keyed_log import KeyedLog
 from tidewater.operators.lake import LakeTable
 from tidewater.schemas import USERS
 
@@ -16,21 +16,22 @@ DAY = 86_400_000
 
 
 def test_the_newest_entry_counts_and_folders_are_merged(spark, scratch, monkeypatch):
-    monkeypatch.setattr(key_days, "MERGE_AFTER", 3)
-    rng, known, days = random.Random(4), {}, KeyDays(f"{scratch}/k", buckets=4)
+    monkeypatch.setattr(keyed_log, "MERGE_AFTER", 3)
+    rng, known, days = random.Random(4), {}, KeyedLog(f"{scratch}/k", "key string, day int", ["key"], buckets=4)
     for _ in range(8):
         moved = {str(rng.randrange(30)): rng.randrange(20240101, 20240131) for _ in range(9)}
         known |= moved
-        days.record(spark, spark.createDataFrame(list(moved.items()), "key string, day int"))
+        days.add(spark, spark.createDataFrame(list(moved.items()), "key string, day int"))
         keys = spark.createDataFrame([(str(i),) for i in range(40)] * 2 + [(None,)], "key string")
-        assert {r["key"]: r["day"] for r in days.days(spark, keys).collect()} == known
+        assert {r["key"]: r["day"] for r in days.find(spark, keys).collect()} == known
+        assert {r["key"]: r["day"] for r in days.all(spark).collect()} == known
     assert len(days._folders(spark)) <= 3
 
 
 def test_a_small_batch_reads_only_its_own_buckets(spark, scratch):
     table = LakeTable(f"{scratch}/t", USERS)
     table.apply(spark, lake_rows(records(spark, [(1, i, "c", str(i), 20, i * DAY) for i in range(200)])))
-    bucket = table.key_days._bucket()
+    bucket = table.key_days.bucket()
     wanted = spark.createDataFrame([("7",)], "key string").select(bucket).first()[0]
     for file in Path(scratch, "t", "_keys").glob("write=*/bucket=*/*.parquet"):
         if file.parent.name != f"bucket={wanted}":

@@ -7,7 +7,7 @@ merged into only the partitions it touches:
    day with ``scope="partition"``), greatest ``(ts_ms, lsn)`` winning;
 2. find the touched partitions: the batch's own, plus (with global scope) the
    partitions that already hold one of the batch's keys, from a bucketed table
-   of keys and days (:mod:`tidewater.operators.key_days`);
+   of keys and days (:mod:`tidewater.operators.keyed_log`);
 3. merge the stored rows of those partitions with the batch:
    ``order="event"`` keeps the greatest ``(ts_ms, lsn)`` per identity (stored
    deletion markers take part, so an older change cannot revive a deleted
@@ -35,7 +35,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidewater.operators.key_days import KeyDays
+from tidewater.operators.keyed_log import KeyedLog
 from tidewater.operators.merge import latest
 from tidewater.schemas import USERS, TableSpec
 
@@ -81,8 +81,9 @@ class LakeTable:
         return [self.spec.key] + (list(PARTITION_COLUMNS) if self.scope == "partition" else [])
 
     @property
-    def key_days(self) -> KeyDays:
-        return KeyDays(f"{self.path}/_keys")
+    def key_days(self) -> KeyedLog:
+        """The day that holds each key's row."""
+        return KeyedLog(f"{self.path}/_keys", "key string, day int", ["key"])
 
     def _placed(self, rows: DataFrame) -> DataFrame:
         return rows.select(F.col(self.spec.key).alias("key"), _day_key().alias("day"))
@@ -157,14 +158,14 @@ class LakeTable:
             if not self.exists(spark):
                 self._write(rows, self.path, dynamic=True)
                 if self.scope == "global":
-                    self.key_days.record(spark, self._placed(rows))
+                    self.key_days.add(spark, self._placed(rows))
                 return sorted(self._day_keys(spark, self.path))
             stored = self.read_all(spark)
             days = rows.select(_day_key().alias("k"))
             if self.scope == "global":
                 if not self.key_days.exists(spark):      # a table written before it had one
-                    self.key_days.record(spark, self._placed(stored))
-                holders = self.key_days.days(spark, rows.select(F.col(self.spec.key).alias("key")))
+                    self.key_days.add(spark, self._placed(stored))
+                holders = self.key_days.find(spark, rows.select(F.col(self.spec.key).alias("key")))
                 days = days.unionByName(holders.select(F.col("day").alias("k")))
             # One entry per calendar day: bounded by the calendar, not by the data.
             touched = sorted(r[0] for r in days.distinct().collect())
@@ -179,7 +180,7 @@ class LakeTable:
             if self.scope == "global":
                 # Before the rows move: should the job die in between, recovery moves them.
                 changed = spark.read.schema(self.schema).parquet(f"{pending}/rows").join(rows.select(self.spec.key), self.spec.key, "left_semi")
-                self.key_days.record(spark, self._placed(changed))
+                self.key_days.add(spark, self._placed(changed))
             self._replace(spark, pending)
             _remove_own(spark, pending)
             return touched
@@ -215,7 +216,7 @@ class LakeTable:
             pending = entry.getPath().toString()
             if path_exists(spark, f"{pending}/rows/_SUCCESS") and not path_exists(spark, f"{pending}/done"):
                 if self.scope == "global":
-                    self.key_days.record(spark, self._placed(spark.read.schema(self.schema).parquet(f"{pending}/rows")))
+                    self.key_days.add(spark, self._placed(spark.read.schema(self.schema).parquet(f"{pending}/rows")))
                 self._replace(spark, pending)
                 fs.create(_fs(spark, f"{pending}/done")[1]).close()
                 finished += 1

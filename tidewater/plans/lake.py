@@ -21,6 +21,7 @@ from tidewater.operators import capture, exports
 from tidewater.operators import envelope as env
 from tidewater.operators.lake import PARTITION_COLUMNS, LakeTable
 from tidewater.operators.merge import latest
+from tidewater.operators.orphans import OrphanList
 from tidewater.plans.capture import write_rejects
 from tidewater.plans.changes import console_rows, user_changes, user_rows
 from tidewater.schemas import ALL_TABLES, EXPORT_NAMES, USERS
@@ -362,3 +363,25 @@ def users_table_new_column(spark: SparkSession, folder: str, field: str = "apeli
     table.apply(spark, rows.where(F.col(field).isNotNull()), "wider")
     publish(spark, table, name=f"usuarios_{field}")
     return table.read(spark).select("id", "nome", field, "ts_ms", "lsn")
+
+
+def stream_orphans(spark: SparkSession, source: str, root: str, files_per_batch: int = FILES_PER_TRIGGER) -> OrphanList:
+    """Keep the list of orphans below ``root`` up to date from a folder of record files, until they are consumed.
+
+    Running again with the same root resumes after the last committed batch.
+    """
+    use_utc(spark)
+    orphans = OrphanList(root)
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        orphans.update(batch.sparkSession, env.valid_changes(batch, ALL_TABLES))
+    records = stream_change_log(spark, source, *ALL_TABLES, max_files_per_trigger=files_per_batch)
+    q = (records.writeStream.foreachBatch(update).option("checkpointLocation", f"{root}/_checkpoint")
+         .trigger(availableNow=True).start())
+    cdc.run_until_caught_up(q, True)
+    return orphans
+
+
+def current_orphans(spark: SparkSession, folder: str) -> DataFrame:
+    """Current rows whose parent is missing, kept up to date as changes stream in."""
+    return stream_orphans(spark, table_path(folder, "change_log"), run_dir(spark, "current_orphans")).read(spark)

@@ -102,7 +102,18 @@ WITH rec AS (
 LAKE_COLS = "id, nome, sobrenome, idade, telefone, email, created_at, updated_at, op, ts_ms, lsn, ts_unix, year, month, day"
 UTC_DATE = "CAST(to_timestamp(ts_ms / 1000.0) AT TIME ZONE 'UTC' AS DATE)"
 
+# Rows of every table as their newest change leaves them, with the key they refer to.
+REFERRING = """SELECT *, CASE WHEN op <> 'd' THEN CASE split_part(topic, '.', 3) WHEN 'pagamento' THEN j->>'$.payload.after.compra_id'
+        WHEN 'usuario' THEN NULL ELSE j->>'$.payload.after.usuario_id' END END AS ref
+    FROM valid QUALIFY row_number() OVER (PARTITION BY topic, id ORDER BY ts_ms DESC, lsn DESC) = 1"""
+
 BODIES = {
+    "current_orphans": f"""SELECT CASE source_table WHEN 'usuario.endereco' THEN 'endereco.usuario_id'
+            WHEN 'compras.compras' THEN 'compras.usuario_id' ELSE 'pagamento.compra_id' END AS relation,
+        c.id AS child_id, c.ref AS missing_key, c.ts_ms AS child_ts_ms, p.deleted AS parent_deleted_ms
+        FROM ({REFERRING}) c LEFT JOIN (SELECT source_table AS parent, id AS pid, op AS pop, ts_ms AS deleted FROM ({REFERRING})) p
+        ON p.pid = c.ref AND p.parent = CASE c.source_table WHEN 'compras.pagamento' THEN 'compras.compras' ELSE 'usuario.usuario' END
+        WHERE c.op <> 'd' AND c.ref IS NOT NULL AND (p.pop IS NULL OR p.pop = 'd')""",
     "current_users_by_day": "SELECT year, month, day, count(*) AS users FROM winners WHERE op <> 'd' GROUP BY ALL",
     "latest_per_key": f"SELECT {LAKE_COLS} FROM winners",
     "changes_since": f"SELECT {LAKE_COLS} FROM winners WHERE ts_ms > 1710460800000",
