@@ -108,6 +108,14 @@ REFERRING = """SELECT *, CASE WHEN op <> 'd' THEN CASE split_part(topic, '.', 3)
     FROM valid QUALIFY row_number() OVER (PARTITION BY topic, id ORDER BY ts_ms DESC, lsn DESC) = 1"""
 
 BODIES = {
+    "buyer_retention": f""", bought AS (SELECT ref AS usuario_id,
+            date_trunc('week', to_timestamp(floor((j->>'$.payload.after.created_at')::BIGINT / 1e6)) AT TIME ZONE 'UTC')::DATE AS week,
+            trim(j->>'$.payload.after.valor', ' ') AS valor FROM ({REFERRING})
+            WHERE topic = 'lojadb.compras.compras' AND op <> 'd' AND ref IS NOT NULL AND (j->>'$.payload.after.created_at') IS NOT NULL),
+        cohorts AS (SELECT *, min(week) OVER (PARTITION BY usuario_id) AS cohort_week FROM bought)
+        SELECT cohort_week, (date_diff('day', cohort_week, week) // 7)::INT AS weeks_later, count(DISTINCT usuario_id) AS buyers,
+            count(*) AS purchases, coalesce(sum(CASE WHEN regexp_full_match(valor, '-?[0-9]+(\\.[0-9]{{1,2}})?')
+                THEN TRY_CAST(valor AS DECIMAL(18, 2)) END), 0)::DECIMAL(28, 2) AS amount FROM cohorts GROUP BY ALL""",
     "current_orphans": f"""SELECT CASE source_table WHEN 'usuario.endereco' THEN 'endereco.usuario_id'
             WHEN 'compras.compras' THEN 'compras.usuario_id' ELSE 'pagamento.compra_id' END AS relation,
         c.id AS child_id, c.ref AS missing_key, c.ts_ms AS child_ts_ms, p.deleted AS parent_deleted_ms
