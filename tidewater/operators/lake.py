@@ -201,10 +201,14 @@ class LakeTable:
         kept = {r[0] for r in staged.select(_day_key()).distinct().collect()}
         if kept:
             self._write(staged, self.path, dynamic=True)
-        stored = T.StructType([f for f in self.schema.fields if f.name not in PARTITION_COLUMNS])
         for k in sorted(touched - kept):
-            (spark.createDataFrame([], stored).coalesce(1).write.mode("overwrite")
-             .parquet(f"{self.path}/year={k // 10000}/month={k // 100 % 100}/day={k % 100}"))
+            self._empty(spark, k)
+
+    def _empty(self, spark: SparkSession, day: int) -> None:
+        """Leave a stored day without rows."""
+        stored = T.StructType([f for f in self.schema.fields if f.name not in PARTITION_COLUMNS])
+        (spark.createDataFrame([], stored).coalesce(1).write.mode("overwrite")
+         .parquet(f"{self.path}/year={day // 10000}/month={day // 100 % 100}/day={day % 100}"))
 
     def recover(self, spark: SparkSession) -> int:
         """Finish replacements that an earlier write staged but did not complete; returns their number."""

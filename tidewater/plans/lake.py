@@ -29,6 +29,7 @@ from tidewater.session import run_dir, shared_dir, use_utc
 from tidewater.sources.tables import (FILES_PER_TRIGGER, read_change_log, read_table, stream_change_log, table_names,
                                       table_path)
 from tidewater.streaming import cdc
+from tidewater.streaming.versions import newer_versions, start_with_state
 
 # First day of the second batch of the partitioned-write job (UTC).
 SECOND_BATCH_FROM = dt.datetime(2024, 3, 1)
@@ -42,17 +43,19 @@ def users_table(root: str, compat: bool = False) -> LakeTable:
 
 
 def stream_upsert(spark: SparkSession, source: str | DataFrame, root: str, compat: bool = False,
-                  once: bool = True, batch_fn=None, files_per_batch: int = FILES_PER_TRIGGER) -> LakeTable:
+                  once: bool = True, batch_fn=None, files_per_batch: int = FILES_PER_TRIGGER,
+                  table: LakeTable | None = None) -> LakeTable:
     """Run the upsert stream from ``source`` into ``root`` until the input is consumed.
 
     ``source`` is a folder of record files, or any stream with the broker's
-    record columns, such as ``stream_kafka`` gives.
+    record columns, such as ``stream_kafka`` gives.  ``table`` replaces the
+    default table below ``root``.
 
     The checkpoint is ``root/_checkpoint``: running again with the same root
     resumes after the last committed batch.
     """
     use_utc(spark)
-    table = users_table(root, compat)
+    table = table or users_table(root, compat)
     if isinstance(source, str):
         source = stream_change_log(spark, source, USERS, max_files_per_trigger=files_per_batch)
     trigger = {"availableNow": True} if once else {"processingTime": cdc.TRIGGER_INTERVAL}
@@ -68,6 +71,28 @@ def cdc_stream_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return table.read(spark)
 
 
+def stream_new_versions(spark: SparkSession, source: str, root: str, files_per_batch: int = FILES_PER_TRIGGER) -> LakeTable:
+    """Stream user changes into the current-row table, without those that an earlier batch has outdated.
+
+    Replayed and late changes end in the stream's keyed state, so they cause no
+    rewrite.  Rejects are not stored.  Running again with the same ``root`` resumes.
+    """
+    use_utc(spark)
+    table = users_table(root)
+    records = stream_change_log(spark, source, USERS, max_files_per_trigger=files_per_batch)
+    news = newer_versions(env.lake_columns(env.valid_changes(records, [USERS]), USERS), [USERS.key])
+    q = start_with_state(
+        news.writeStream.foreachBatch(lambda batch, batch_id: table.apply(batch.sparkSession, batch, batch_id) and None)
+        .option("checkpointLocation", f"{root}/_checkpoint").trigger(availableNow=True))
+    cdc.run_until_caught_up(q, True)
+    return table
+
+
+def new_versions_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Current users, streamed through keyed state that stops replayed and late changes."""
+    return stream_new_versions(spark, table_path(folder, "change_log"), run_dir(spark, "new_versions_stream")).read(spark)
+
+
 def cdc_stream_upsert_compat(spark: SparkSession, folder: str) -> DataFrame:
     """The day-keyed, arrival-order stream with deletes sent to rejects, on a two-second trigger."""
     table = stream_upsert(spark, table_path(folder, "change_log"), run_dir(spark, "cdc_stream_upsert_compat"),

@@ -239,8 +239,32 @@ BODIES["users_table_new_column"] = """, w AS (
            CASE WHEN json_type(j, '$.payload.after.apelido') = 'VARCHAR' THEN j->>'$.payload.after.apelido' END AS apelido,
            ts_ms, lsn FROM w WHERE op <> 'd'"""
 
+BODIES["unpaid_purchases_stream"] = """, p AS (
+      SELECT * FROM valid WHERE topic = 'lojadb.compras.compras'
+      QUALIFY row_number() OVER (PARTITION BY id ORDER BY ts_ms DESC, lsn DESC) = 1),
+    paid AS (SELECT j->>'$.payload.after.compra_id' AS id, min(ts_ms) AS ms FROM valid
+             WHERE topic = 'lojadb.compras.pagamento' AND op <> 'd' AND j->>'$.payload.after.status' = 'Pago' GROUP BY 1),
+    now AS (SELECT max(ts_ms) AS ms FROM valid WHERE topic LIKE 'lojadb.compras.%'),
+    e AS (SELECT id, j->>'$.payload.after.usuario_id' AS usuario_id, j->>'$.payload.after.valor' AS valor,
+                 CAST(j->>'$.payload.after.expira_em' AS BIGINT) AS expira_em FROM p WHERE op <> 'd')
+    SELECT e.*, paid.ms AS paid_late_ms FROM e LEFT JOIN paid ON paid.id = e.id
+    WHERE expira_em < (SELECT ms FROM now) * 1000 AND (paid.ms IS NULL OR paid.ms * 1000 > expira_em)"""
+
+# The change log after repair; a repaired record gets the partition -1.
+REPAIRED_LOG = r"""WITH fixed AS (
+  SELECT *, CASE WHEN json_valid(t) AND json_exists(t, '$.op') AND NOT json_exists(t, '$.payload') THEN '{"payload":' || t || '}'
+            ELSE t END AS r
+  FROM (SELECT *, regexp_replace(decode(value), '"idade"(\s*:\s*)" *\+?(-?)0*([0-9]+) *"', '"idade"\1\2\3', 'g') AS t
+        FROM change_log)
+), repaired_log AS (
+  SELECT * REPLACE (encode(r) AS value, CASE WHEN r = decode(value) THEN "partition" ELSE -1 END AS "partition") FROM fixed
+), """
+REPAIRED_USERS = """SELECT id, nome, sobrenome, idade, telefone, email, op, ts_ms, lsn, repaired
+    FROM (SELECT *, bool_and(part = -1) OVER (PARTITION BY id, ts_ms, lsn) AS repaired FROM users)
+    WHERE true QUALIFY row_number() OVER (PARTITION BY id ORDER BY ts_ms DESC, lsn DESC, part DESC) = 1"""
+
 # Lake-table jobs whose visible rows equal the current users.
-for _name in ("cdc_stream_upsert", "upsert_global_event", "stream_resume", "stream_crash_replay"):
+for _name in ("cdc_stream_upsert", "upsert_global_event", "stream_resume", "stream_crash_replay", "new_versions_stream"):
     BODIES[_name] = f"SELECT {LAKE_COLS} FROM winners WHERE op <> 'd'"
 BODIES["lake_scan"] = f"SELECT {LAKE_COLS} FROM winners WHERE op <> 'd' AND year = 2024 AND month = 3"
 BODIES["lake_catalog_publish"] = "SELECT year, month, day, count(*) AS rows FROM winners WHERE op <> 'd' GROUP BY ALL"
@@ -254,6 +278,9 @@ BODIES["cdc_stream_upsert_compat"] = f"""SELECT {LAKE_COLS} FROM lake WHERE op <
 
 def reference_sql(name: str) -> str:
     """Full DuckDB statement for the job ``name`` (prelude plus body)."""
+    if name == "repair_rejected_changes":
+        decoded = changes_prelude().lstrip().removeprefix("WITH ").replace("FROM change_log", "FROM repaired_log")
+        return f"{REPAIRED_LOG}{decoded} SELECT * FROM ({REPAIRED_USERS}) WHERE op <> 'd'"
     body = BODIES[name].lstrip()
     if body.startswith(","):
         return changes_prelude().rstrip() + "\n" + body
