@@ -13,8 +13,10 @@ from pyspark.sql import types as T
 
 from tidewater.functions import money_from_text
 from tidewater.operators import audit
+from tidewater.operators.exports import converted
+from tidewater.operators.loading import refusals
 from tidewater.schemas import ALL_TABLES, EXPORT_NAMES, FOREIGN_KEYS, PAYMENT_STATUSES, PAYMENTS
-from tidewater.session import use_utc
+from tidewater.session import run_dir, use_utc
 from tidewater.sources.tables import read_table
 
 
@@ -138,3 +140,30 @@ def _union(parts: list) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def load_tables(spark: SparkSession, folder: str, root: str) -> DataFrame:
+    """Load the four exports into typed tables below ``root``, parents first, and say which rows were refused.
+
+    ``root/<table>`` holds the loaded rows and ``root/refused/<table>`` the
+    others, as exported, with the reason.  Loading the same exports again
+    leaves the same tables.
+    """
+    verdicts, loaded = [], {}
+    for spec, export in _exports(spark, folder).items():
+        name = EXPORT_NAMES[spec]
+        parents = [(column, loaded[parent]) for child, column, parent in FOREIGN_KEYS if child is spec]
+        allowed = {"status": PAYMENT_STATUSES} if spec is PAYMENTS else {}
+        path = f"{root}/verdicts/{name}"
+        refusals(export, spec, parents, allowed).write.mode("overwrite").parquet(path)
+        rows = spark.read.parquet(path)
+        converted(rows.where("reason is null"), spec).write.mode("overwrite").parquet(f"{root}/{name}")
+        rows.where("reason is not null").write.mode("overwrite").parquet(f"{root}/refused/{name}")
+        loaded[spec] = rows.where("reason is null").select(F.col(spec.key).alias("parent"))
+        verdicts.append(rows.select(F.lit(name).alias("table_name"), F.array(*spec.columns).alias("row_values"), "reason"))
+    return _union(verdicts)
+
+
+def load_source_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Every distinct exported row, and why it was refused where it was not loaded."""
+    return load_tables(spark, folder, run_dir(spark, "load_source_tables"))

@@ -250,6 +250,14 @@ BODIES["unpaid_purchases_stream"] = """, p AS (
     SELECT e.*, paid.ms AS paid_late_ms FROM e LEFT JOIN paid ON paid.id = e.id
     WHERE expira_em < (SELECT ms FROM now) * 1000 AND (paid.ms IS NULL OR paid.ms * 1000 > expira_em)"""
 
+BODIES["linked_accounts"] = """, held AS (
+      SELECT DISTINCT id, kind || c AS c FROM (
+        SELECT id, 't' AS kind, telefone AS c FROM users WHERE op <> 'd'
+        UNION ALL SELECT id, 'e', lower(trim(email)) FROM users WHERE op <> 'd') WHERE regexp_matches(c, '\\S')),
+    tied AS (SELECT DISTINCT a.id AS a, b.id AS b FROM held a JOIN held b ON a.c = b.c),
+    reach(id, other) AS (SELECT a, b FROM tied UNION SELECT reach.id, tied.b FROM reach JOIN tied ON tied.a = reach.other)
+    SELECT id, min(other) AS group_id, count(*) AS members FROM reach GROUP BY id HAVING count(*) > 1"""
+
 # The change log after repair; a repaired record gets the partition -1.
 REPAIRED_LOG = r"""WITH fixed AS (
   SELECT *, CASE WHEN json_valid(t) AND json_exists(t, '$.op') AND NOT json_exists(t, '$.payload') THEN '{"payload":' || t || '}'
@@ -283,7 +291,7 @@ def reference_sql(name: str) -> str:
         return f"{REPAIRED_LOG}{decoded} SELECT * FROM ({REPAIRED_USERS}) WHERE op <> 'd'"
     body = BODIES[name].lstrip()
     if body.startswith(","):
-        return changes_prelude().rstrip() + "\n" + body
+        return changes_prelude().rstrip().replace("WITH", "WITH RECURSIVE", 1) + "\n" + body
     return changes_prelude() + body
 
 
@@ -357,5 +365,46 @@ EXPORT_BODIES = {
 }
 
 
+def _load_sql() -> str:
+    """Verdict per distinct exported row: parents come first, so that children can ask for loaded ones."""
+    steps, out = [], []
+    for t, columns in EXPORT_COLUMNS.items():
+        rules = [("primary_key", "id IS NULL OR count(*) OVER (PARTITION BY id) > 1")]
+        checks = _type_checks(t)
+        for rule in ("length", "integer", "timestamp"):
+            found = [f"({c} IS NOT NULL AND {cond})" for c, r, cond in checks if r == rule]
+            rules += [(rule, " OR ".join(found))] if found else []
+        rules += [("allowed_values", "status NOT IN ('Pago', 'Rejeitado', 'Expirado')")] if t == "pagamento" else []
+        rules += [("foreign_key", f"{c} IS NOT NULL AND {c} NOT IN (SELECT id FROM v_{p} WHERE reason IS NULL)")
+                  for child, c, p in EXPORT_FKS if child == t]
+        cases = " ".join(f"WHEN {cond} THEN '{name}'" for name, cond in rules)
+        steps.append(f"v_{t} AS (SELECT *, CASE {cases} END AS reason FROM (SELECT DISTINCT {', '.join(columns)} FROM {t}))")
+        out.append(f"SELECT '{t}' AS table_name, [{', '.join(columns)}] AS row_values, reason FROM v_{t}")
+    return f"WITH {', '.join(steps)} {' UNION ALL '.join(out)}"
+
+
+EXPORT_BODIES["load_source_tables"] = _load_sql()
+
+_WORDS = "regexp_extract_all(nfc_normalize(lower({})), '[\\p{{L}}\\p{{M}}\\p{{Nd}}]+')"
+EXPORT_BODIES["hybrid_search"] = f"""WITH c AS (
+      SELECT chunk_key, any_value({_WORDS.format('text')}) AS w, any_value(embedding) AS e FROM vector_index GROUP BY chunk_key),
+    t AS (SELECT chunk_key, len(w) AS l, word, count(*) AS f FROM (SELECT *, unnest(w) AS word FROM c) GROUP BY ALL),
+    d AS (SELECT word, count(*) AS n FROM t GROUP BY word),
+    q AS (SELECT DISTINCT question_id, unnest({_WORDS.format('question')}) AS word FROM questions),
+    s AS (SELECT question_id, chunk_key, sum(ln(1 + ((SELECT count(*) FROM c) - n + 0.5) / (n + 0.5)) * 2.2 * f
+                 / (f + 0.3 + 0.9 * l / (SELECT avg(len(w)) FROM c))) AS s
+          FROM q JOIN t USING (word) JOIN d USING (word) GROUP BY ALL),
+    k AS (SELECT question_id, chunk_key, row_number() OVER (PARTITION BY question_id ORDER BY round(s, 9) DESC, chunk_key) AS r
+          FROM s QUALIFY r <= 50),
+    v AS (SELECT question_id, chunk_key, row_number() OVER (PARTITION BY question_id ORDER BY
+                 list_distance(q.embedding::DOUBLE[], e::DOUBLE[]), chunk_key) AS r
+          FROM questions q JOIN c ON len(q.embedding) = len(e) QUALIFY r <= 50),
+    b AS (SELECT question_id, chunk_key, k.r AS keyword_rank, v.r AS vector_rank,
+                 coalesce(1 / (60 + k.r), 0) + coalesce(1 / (60 + v.r), 0) AS score
+          FROM k FULL JOIN v USING (question_id, chunk_key))
+    SELECT question_id, row_number() OVER (PARTITION BY question_id ORDER BY round(score, 9) DESC, chunk_key) AS rank,
+           chunk_key, keyword_rank, vector_rank, score FROM b QUALIFY rank <= 4"""
+
+
 def export_sql(name: str) -> str:
     return EXPORT_BODIES[name]
