@@ -210,6 +210,30 @@ class LakeTable:
         (spark.createDataFrame([], stored).coalesce(1).write.mode("overwrite")
          .parquet(f"{self.path}/year={day // 10000}/month={day // 100 % 100}/day={day % 100}"))
 
+    def erase(self, spark: SparkSession, keys: DataFrame) -> list[int]:
+        """Turn the rows of ``keys`` (column ``key``) into deletion markers without data; returns the rewritten days.
+
+        The markers keep the change's position, so a late older change cannot bring the row back.
+        """
+        if self.scope != "global":
+            raise ValueError("erasing needs scope='global': only then are deletion markers kept")
+        self.recover(spark)
+        keys = keys.select("key").distinct()
+        # One entry per calendar day: bounded by the calendar, not by the data.
+        days = sorted(r[0] for r in self.key_days.find(spark, keys).select("day").distinct().collect())
+        if not days:
+            return []
+        gone = F.col("_gone").isNotNull()
+        data = [c for c in self.spec.columns if c != self.spec.key]
+        stored = (self.read_all(spark).where(_day_key().isin(days))
+                  .join(keys.select(F.col("key").alias("_gone")), F.col(self.spec.key) == F.col("_gone"), "left")
+                  .withColumns({c: F.when(~gone, F.col(c)) for c in data})
+                  .withColumn("op", F.when(gone, F.lit("d")).otherwise(F.col("op"))).select(*self.columns))
+        pending = self._stage(spark, stored, days)
+        self._replace(spark, pending)
+        _remove_own(spark, pending)
+        return days
+
     def recover(self, spark: SparkSession) -> int:
         """Finish replacements that an earlier write staged but did not complete; returns their number."""
         fs, root = _fs(spark, f"{self.path}/_pending")

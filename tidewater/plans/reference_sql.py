@@ -258,6 +258,16 @@ BODIES["linked_accounts"] = """, held AS (
     reach(id, other) AS (SELECT a, b FROM tied UNION SELECT reach.id, tied.b FROM reach JOIN tied ON tied.a = reach.other)
     SELECT id, min(other) AS group_id, count(*) AS members FROM reach GROUP BY id HAVING count(*) > 1"""
 
+BODIES["erase_deleted_users"] = """, u AS (SELECT id FROM winners WHERE op = 'd'),
+    a AS (SELECT id FROM (SELECT * FROM valid WHERE topic = 'lojadb.usuario.endereco' AND op <> 'd'
+                          QUALIFY row_number() OVER (PARTITION BY id ORDER BY ts_ms DESC, lsn DESC) = 1)
+          WHERE j->>'$.payload.after.usuario_id' IN (SELECT id FROM u)),
+    o AS (SELECT *, CASE WHEN json_valid(decode(key)) THEN coalesce(decode(key)::JSON->>'$.payload.id', decode(key)::JSON->>'$.id')
+                    END AS owner FROM change_log)
+    SELECT key, value, topic, "partition", "offset", "timestamp", timestampType FROM o
+    WHERE NOT coalesce(topic = 'lojadb.usuario.usuario' AND owner IN (SELECT id FROM u), false)
+      AND NOT coalesce(topic = 'lojadb.usuario.endereco' AND owner IN (SELECT id FROM a), false)"""
+
 # The change log after repair; a repaired record gets the partition -1.
 REPAIRED_LOG = r"""WITH fixed AS (
   SELECT *, CASE WHEN json_valid(t) AND json_exists(t, '$.op') AND NOT json_exists(t, '$.payload') THEN '{"payload":' || t || '}'
