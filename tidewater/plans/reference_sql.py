@@ -281,6 +281,24 @@ REPAIRED_USERS = """SELECT id, nome, sobrenome, idade, telefone, email, op, ts_m
     FROM (SELECT *, bool_and(part = -1) OVER (PARTITION BY id, ts_ms, lsn) AS repaired FROM users)
     WHERE true QUALIFY row_number() OVER (PARTITION BY id ORDER BY ts_ms DESC, lsn DESC, part DESC) = 1"""
 
+# Jobs that keep every record, readable or not.
+BODIES["change_record_source"] = 'SELECT key, value, topic, "partition", "offset", "timestamp", timestampType FROM change_log'
+BODIES["raw_archive_stream"] = """SELECT topic, "partition", "offset", "timestamp", decode(key) AS key, decode(value) AS value
+    FROM change_log"""
+BODIES["decode_bytes"] = """SELECT topic, "partition", "offset", decode(key) AS key_text, decode(value) AS value_text
+    FROM change_log"""
+BODIES["epoch_timestamp"] = """SELECT part AS "partition", off AS "offset", make_timestamp(ts_ms * 1000) AS change_time,
+    make_timestamp(created_at) AS created_time, make_timestamp(updated_at) AS updated_time FROM users"""
+BODIES["bare_payload_parse"] = f""", b AS (
+      SELECT *, j->>'$.op' AS op, CASE WHEN j->>'$.op' = 'd' THEN j->>'$.before.id' ELSE j->>'$.after.id' END AS id,
+             CASE WHEN j->>'$.op' <> 'd' THEN j->'$.after' END AS a
+      FROM js WHERE topic = 'lojadb.usuario.usuario' AND NOT json_exists(j, '$.payload') AND ({_types_ok('$')}))
+    SELECT part AS "partition", off AS "offset", id, a->>'$.nome' AS nome, a->>'$.sobrenome' AS sobrenome,
+           CAST(a->>'$.idade' AS INTEGER) AS idade, a->>'$.telefone' AS telefone, a->>'$.email' AS email,
+           CAST(a->>'$.created_at' AS BIGINT) AS created_at, CAST(a->>'$.updated_at' AS BIGINT) AS updated_at, op,
+           TRY_CAST(j->>'$.ts_ms' AS BIGINT) AS ts_ms
+    FROM b WHERE op IN ('r', 'c', 'u', 'd') AND id IS NOT NULL"""
+
 # Lake-table jobs whose visible rows equal the current users.
 for _name in ("cdc_stream_upsert", "upsert_global_event", "stream_resume", "stream_crash_replay", "new_versions_stream"):
     BODIES[_name] = f"SELECT {LAKE_COLS} FROM winners WHERE op <> 'd'"
@@ -394,6 +412,7 @@ def _load_sql() -> str:
 
 
 EXPORT_BODIES["load_source_tables"] = _load_sql()
+EXPORT_BODIES["external_table_roundtrip"] = """SELECT * EXCLUDE (status_pagamento), status_pagamento FROM compras"""
 
 _WORDS = "regexp_extract_all(nfc_normalize(lower({})), '[\\p{{L}}\\p{{M}}\\p{{Nd}}]+')"
 EXPORT_BODIES["hybrid_search"] = f"""WITH c AS (

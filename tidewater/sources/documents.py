@@ -36,7 +36,7 @@ def doc_id_of(path: str) -> int:
 
 def read_pages(spark: SparkSession, path: str, extractor: Callable[[bytes], list[str]] | None = None,
                doc_id: Callable[[str], int] | None = None) -> DataFrame:
-    """One row per page: doc_id, page (from 1), text, path."""
+    """One row per page: doc_id, page (from 1), text, path.  An empty file has no page."""
     extract = extractor or default_extractor
     ident = doc_id or doc_id_of
 
