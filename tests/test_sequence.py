@@ -1,5 +1,6 @@
 """Looking back bucket by bucket agrees with a window over whole groups."""
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -29,3 +30,12 @@ def test_max_before_matches_range_window(spark):
     w = Window.partitionBy("g").orderBy("t").rangeBetween(Window.unboundedPreceding, -1)
     want = sorted((r["g"], r["t"], r["v"], r["m"]) for r in df.select("g", "t", "v", F.max("v").over(w).alias("m")).collect())
     assert got == want
+
+
+@pytest.mark.parametrize("look_back", [
+    lambda df: with_previous(df, ["g"], ["t"], ["v"], F.floor(F.col("t") / 7)),
+    lambda df: with_max_before(df, ["g"], "t", ["v"], F.floor(F.col("t") / 7))])
+def test_bucket_summaries_are_not_broadcast(spark, look_back):
+    # The input looks small to the planner, as compressed tables do.
+    plan = look_back(_rows(spark))._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
