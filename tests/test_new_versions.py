@@ -6,6 +6,7 @@ import uuid
 from pyspark.sql import functions as F
 from test_merge import BASE_MS, CASES, records, table_view
 
+from tidewater.operators import envelope as env
 from tidewater.operators.lake import LakeTable
 from tidewater.operators.switched import SwitchedTable
 from tidewater.plans import lake, payments
@@ -82,3 +83,9 @@ def test_repairs_rewrite_only_their_own_days_and_only_once(spark, scratch):
         assert table_view(spark, table) == [("1", 1, 31), ("2", 2, 40), ("3", 3, 50)]
         assert files() == before
         assert [r["reason"] for r in spark.read.parquet(f"{scratch}/unrepaired").collect()] == ["type_mismatch"]
+
+
+def test_a_purchase_change_enters_the_state_once(spark):
+    log = [change(PURCHASES, i, "c", i, f'{{"id": "{i}"}}') for i in range(3)]
+    changes = env.valid_changes(spark.createDataFrame(log, RECORD_SCHEMA), [PURCHASES, PAYMENTS])
+    assert [r["kind"] for r in payments.payment_facts(changes).collect()] == ["purchase"] * 3

@@ -15,7 +15,7 @@ from tidewater.streaming.versions import newer_versions, start_with_state
 
 FACT = ("kind string, purchase string, rank bigint, lsn bigint, op string, usuario_id string, valor string, "
         "expira_em bigint")
-# The latest time seen is kept in this many parts, so that no task sees all changes.
+# The latest time seen in payments is kept in this many parts, so that no task sees all of them.
 CLOCK_PARTS = 64
 
 
@@ -23,7 +23,8 @@ def payment_facts(changes: DataFrame) -> DataFrame:
     """What each change says, as rows of which the greatest ``rank`` per kind and purchase counts.
 
     ``purchase`` is a version of the purchase, ``paid`` a payment (ranked so that
-    the earliest counts), and ``clock`` the time that the source had reached.
+    the earliest counts), and ``clock`` the time that payments had reached.  A
+    version of a purchase tells its time itself.
     """
     bought, paid = F.col("after_compras"), F.col("after_pagamento")
     is_purchase = F.col("source_table") == PURCHASES.name
@@ -39,7 +40,7 @@ def payment_facts(changes: DataFrame) -> DataFrame:
     payment = F.when(~is_purchase & (paid["status"] == "Pago") & paid["compra_id"].isNotNull() & F.col("ts_ms").isNotNull(),
                      fact("paid", paid["compra_id"], -F.col("ts_ms")))
     part = F.pmod(F.xxhash64("id"), F.lit(CLOCK_PARTS)).cast("string")
-    clock = F.when(F.col("ts_ms").isNotNull(), fact("clock", part, F.col("ts_ms")))
+    clock = F.when(~is_purchase & F.col("ts_ms").isNotNull(), fact("clock", part, F.col("ts_ms")))
     return changes.select(F.inline(F.array_compact(F.array(version, payment, clock))))
 
 
@@ -61,7 +62,7 @@ def watch_payments(spark: SparkSession, source: str, root: str, files_per_batch:
 
 def expired_unpaid(facts: DataFrame) -> DataFrame:
     """Purchases whose time ran out, by the source's own clock, before any payment was made."""
-    now = facts.where("kind = 'clock'").agg(F.max("rank")).first()[0]
+    now = facts.where("kind IN ('clock', 'purchase')").agg(F.max("rank")).first()[0]
     paid = facts.where("kind = 'paid'").select("purchase", (-F.col("rank")).alias("paid_late_ms"))
     expired = facts.where("kind = 'purchase' AND op <> 'd'").where(F.col("expira_em") < F.lit(now).cast("bigint") * 1000)
     return (expired.join(paid, "purchase", "left")
