@@ -48,3 +48,9 @@ def test_the_console_follows_a_source_continuously(spark, scratch):
         assert len(epochs()) >= 2
     finally:
         query.stop()
+
+
+def test_the_console_shows_rows_in_full(spark, capsys):
+    long = "x" * 500
+    cdc.print_rows(spark.createDataFrame([(1, long), (2, None), (3, "a\nb")], "id int, text string").coalesce(1), 7)
+    assert capsys.readouterr().out.splitlines() == ["Batch: 7", "id|text", f"1|{long}", "2|NULL", "3|a\\nb"]
