@@ -1,6 +1,7 @@
 """The stored index and answers follow their texts; the models are made up for the test."""
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from tidewater.operators import rag
 
@@ -30,6 +31,18 @@ def test_refresh_embeds_only_new_texts(spark, scratch):
     assert rag.refresh_index(spark, today, refusing(set()), old, f"{scratch}/new").count() == 4
 
 
+def test_the_model_gets_texts_in_slices(spark):
+    class Counting:
+        name = "counting"
+
+        def encode(self, texts):
+            return np.full((len(texts), 1), len(texts))
+
+    texts = spark.range(0, 2000, 1, 1).select(F.col("id").cast("string").alias("text"))
+    sizes = [r["embedding"][0] for r in rag.embed(texts, "text", Counting()).collect()]
+    assert len(sizes) == 2000 and max(sizes) <= rag.TEXTS_AT_ONCE < 2000
+
+
 def test_an_edited_prompt_is_answered_anew(spark, scratch):
     model = rag.ExtractiveModel()
     ask = lambda text: rag.generate(spark.createDataFrame([(1, text)], "question_id bigint, prompt string"), model,

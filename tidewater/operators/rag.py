@@ -30,6 +30,9 @@ from tidewater.operators.lake import path_exists
 GENERATION = {"max_tokens": 1024, "temperature": 0.0, "top_p": 0.5, "stop": None,
               "presence_penalty": 0.0, "frequency_penalty": 0.0}
 
+# Texts that the embedding model gets in one call, so that a worker's memory does not follow the batch.
+TEXTS_AT_ONCE = 512
+
 PROMPT_TEMPLATE = ("Answer the question using only the context below. If the context does not hold the "
                    "answer, say so.\n\nContext:\n{context}\n\nQuestion: {question}\nAnswer:")
 
@@ -72,8 +75,9 @@ def embed(df: DataFrame, text_col: str, model, out: str = "embedding") -> DataFr
     @pandas_udf("array<float>")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            vecs = np.asarray(model.encode(texts.fillna("").tolist()), dtype=np.float32)
-            yield pd.Series(list(vecs))
+            for start in range(0, len(texts), TEXTS_AT_ONCE):
+                vecs = np.asarray(model.encode(texts[start:start + TEXTS_AT_ONCE].fillna("").tolist()), dtype=np.float32)
+                yield pd.Series(list(vecs))
 
     return df.withColumn(out, encode(F.col(text_col)))
 
